@@ -147,5 +147,6 @@ def editor_sessions(edits: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     agg = named.groupBy("editor", F.session_window("ts", gap).alias("session")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_edits"),
-        F.count_distinct("channel").alias("n_channels"))
-    return agg.select("editor", "session_start", "session_end", "n_edits", "n_channels")
+        F.collect_set("channel").alias("channels"))
+    return agg.select("editor", "session_start", "session_end", "n_edits",
+                      F.size("channels").cast("bigint").alias("n_channels"))
