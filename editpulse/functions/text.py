@@ -26,6 +26,8 @@ CHANNEL_PATTERN = r"(?d)#(\w+)\.wikipedia"
 FLAGS_PATTERN = r"(?d)\]\]\s(.+)\shttp"
 EDITOR_PATTERN = r"(?d)\*\s(.*?)\s\*"
 DELTA_PATTERN = r"(?d)\s\(([+-]\d+)\)\s"
+# The edit summary: what follows the editor's closing star and the size.
+COMMENT_PATTERN = r"(?d)\*\s.*?\s\*\s(?:\([+-]\d+\)\s)?\s?(.*)$"
 
 # A relay log line that lost its 0x03 bytes but kept the colour digits:
 #   H14[[07T14]]4 F10 02U 5* 03E 5* Z10C  ->  H[[T]] F U * E * S C
@@ -88,6 +90,11 @@ def delta_of(clean) -> Column:
     return F.coalesce(digits.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def comment_of(clean) -> Column:
+    """The edit summary written by the editor (empty when there is none)."""
+    return _extract(_col(clean), COMMENT_PATTERN)
+
+
 def edit_fields(clean) -> list[Column]:
     """The six edit fields of a cleaned line, named as in the edits table."""
     c = _col(clean)

@@ -34,6 +34,13 @@ def parse_edits(lines: DataFrame, keep=("recv_id", "ts")) -> DataFrame:
     return cleaned.select(*kept, *T.edit_fields("_clean"))
 
 
+def edits_with_comments(lines: DataFrame, keep=("recv_id", "ts")) -> DataFrame:
+    """Parsed edits of the ``PRIV`` lines plus each edit's summary ``comment``."""
+    kept = [c for c in keep if c in lines.columns]
+    cleaned = keep_messages(lines).select(*kept, T.clean_line("line").alias("_clean"))
+    return cleaned.select(*kept, *T.edit_fields("_clean"), T.comment_of("_clean").alias("comment"))
+
+
 def feed_edits(lines: DataFrame, keep=("recv_id", "ts")) -> DataFrame:
     """The edits of a raw feed: protocol messages only, each parsed."""
     return parse_edits(keep_messages(lines), keep=keep)
