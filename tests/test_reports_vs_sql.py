@@ -1,4 +1,5 @@
-"""Every report with reference SQL equals that SQL at sf0.01, row for row."""
+"""Every report with reference SQL equals that SQL, row for row, on the
+sf0.01 tables and on the small tables with nulls, repeated rows and keys."""
 
 from __future__ import annotations
 
@@ -24,3 +25,11 @@ def test_report_matches_reference_sql(spark, sf001, name):
     want = duck_rows(reference_sql(name), sf001, columns=df.columns)
     assert sum(want.values()) > 0, "reference returned no rows"
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", reports_with_sql())
+def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    df = _plan(name)(spark, odd_dir)
+    got = spark_rows(df)
+    want = duck_rows(reference_sql(name), odd_dir, columns=df.columns)
+    assert got == want, diff(got, want)
