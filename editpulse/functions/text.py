@@ -27,7 +27,9 @@ FLAGS_PATTERN = r"(?d)\]\]\s(.+)\shttp"
 EDITOR_PATTERN = r"(?d)\*\s(.*?)\s\*"
 DELTA_PATTERN = r"(?d)\s\(([+-]\d+)\)\s"
 # The edit summary: what follows the editor's closing star and the size.
-COMMENT_PATTERN = r"(?d)\*\s.*?\s\*\s(?:\([+-]\d+\)\s)?\s?(.*)$"
+COMMENT_PATTERN = r"(?d)\*\s.*?\s\*\s(?:\([+-]\d+\)\s)?\s?(.*)\z"
+# Summaries that undo earlier edits: a revert, rollback or undo, any case.
+REVERT_PATTERN = r"(?i)(^|[^a-z])(revert|reverted|reverting|rv|rvv|undid|undo|rollback)([^a-z]|\z)"
 
 # A relay log line that lost its 0x03 bytes but kept the colour digits:
 #   H14[[07T14]]4 F10 02U 5* 03E 5* Z10C  ->  H[[T]] F U * E * S C
@@ -95,6 +97,10 @@ def comment_of(clean) -> Column:
     return _extract(_col(clean), COMMENT_PATTERN)
 
 
+def is_revert(comment) -> Column:
+    return _col(comment).rlike(REVERT_PATTERN)
+
+
 def edit_fields(clean) -> list[Column]:
     """The six edit fields of a cleaned line, named as in the edits table."""
     c = _col(clean)

@@ -224,3 +224,28 @@ def edit_rate_anomalies(edits: DataFrame, size: str = BATCH, sigmas: float = 3.0
     return (counts.join(stats, "channel")
             .filter(F.col("n") > F.col("mean") + F.lit(sigmas) * F.col("sd"))
             .select("channel", "window_start", "window_end", "n", "mean", "sd"))
+
+
+def revert_activity(edits: DataFrame) -> DataFrame:
+    """Edits that undo others (revert, rollback, undo in the summary) per
+    edition and hour, with their share of all edits: a vandalism signal.
+
+    Needs the edits' ``comment`` column (``feed.edits_with_comments``).
+    """
+    agg = edits.groupBy(window_col("ts", HOUR).alias("window"), "channel").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(T.is_revert(F.col("comment"))).alias("n_reverts"))
+    return flatten_window(agg.withColumn("share", F.col("n_reverts") / F.col("n")))
+
+
+def contested_topics(edits: DataFrame, min_editors: int = 3) -> DataFrame:
+    """Titles that at least ``min_editors`` editors both added to and removed
+    from within one hour, per edition: candidates for an edit war."""
+    d = F.col("delta")
+    agg = edits.filter(F.col("topic") != "").groupBy(
+        window_col("ts", HOUR).alias("window"), "channel", "topic").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("editor").alias("n_editors"),
+        F.sum(F.when(d > 0, d).otherwise(0)).alias("added"),
+        F.sum(F.when(d < 0, -d).otherwise(0)).alias("removed"))
+    return flatten_window(agg.filter((F.col("n_editors") >= min_editors)
+                                     & (F.col("added") > 0) & (F.col("removed") > 0)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from editpulse.operators import analytics as A
 from editpulse.operators import feed as FD
 from editpulse.operators import profiles as P
+from editpulse.operators.windows import assign_windows as assign
 from editpulse.sources.tables import read_table
 
 
@@ -83,7 +84,6 @@ def late_rows_report(spark, data_dir):
 
 
 def assign_windows(spark, data_dir):
-    from editpulse.operators.windows import assign_windows as assign
     e = edits(spark, data_dir).select("recv_id", "ts", "channel", "topic", "editor", "delta")
     w = assign(e, A.SLIDING_SIZE, A.SLIDING_SLIDE)
     return w.select("recv_id", "ts", "channel", "topic", "editor", "delta",
@@ -234,3 +234,11 @@ def cross_channel_editors(spark, data_dir):
 
 def editor_sessions(spark, data_dir):
     return P.editor_sessions(edits(spark, data_dir))
+
+
+def revert_activity_per_channel_hour(spark, data_dir):
+    return A.revert_activity(FD.edits_with_comments(feed(spark, data_dir)))
+
+
+def contested_topics_per_hour(spark, data_dir):
+    return A.contested_topics(edits(spark, data_dir))
