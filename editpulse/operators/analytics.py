@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions import text as T
 from editpulse.functions.time import BATCH, HOUR, flatten_window, window_col
-from editpulse.operators.windows import count_per_window, pick_one, top_n
+from editpulse.operators.windows import count_per_window, pick_one, sliding_from_panes, top_n
 
 SLIDING_SIZE, SLIDING_SLIDE = "30 seconds", "10 seconds"      # last three batches
 SHORT_SIZE, SHORT_SLIDE = "10 seconds", "1 second"            # last ten seconds
@@ -32,7 +32,7 @@ def word_counts(lines: DataFrame, size: str = BATCH, slide: str | None = None) -
 
 def edits_per_channel(edits: DataFrame, size: str = BATCH, slide: str | None = None) -> DataFrame:
     """Edits per edition and window; ``''`` is an edition like any other."""
-    return flatten_window(count_per_window(edits, ["channel"], size, slide))
+    return flatten_window(count_per_window(edits, ["channel"], size, slide, panes=True))
 
 
 def edits_per_topic(edits: DataFrame, size: str = BATCH, slide: str | None = None) -> DataFrame:
@@ -78,13 +78,13 @@ def heavy_editors(edits: DataFrame, threshold: int = 100, size: str = BATCH) ->
 
 def quietest_channel(edits: DataFrame, size: str = BATCH, slide: str | None = None) -> DataFrame:
     """The edition with the fewest edits per window; ties to the smallest code."""
-    counts = count_per_window(edits, ["channel"], size, slide)
+    counts = count_per_window(edits, ["channel"], size, slide, panes=True)
     return flatten_window(pick_one(counts, ["window"], "channel", smallest=True))
 
 
 def busiest_channel(edits: DataFrame, size: str = BATCH, slide: str | None = None) -> DataFrame:
     """The edition with the most edits per window; ties to the smallest code."""
-    counts = count_per_window(edits, ["channel"], size, slide)
+    counts = count_per_window(edits, ["channel"], size, slide, panes=True)
     return flatten_window(pick_one(counts, ["window"], "channel", smallest=False))
 
 
@@ -109,10 +109,20 @@ def sliding_quietest_channel(edits: DataFrame, size: str = SLIDING_SIZE,
 
 def sliding_change_volume(edits: DataFrame, size: str = SHORT_SIZE,
                           slide: str = SHORT_SLIDE) -> DataFrame:
-    """Edit count, net and absolute size change over all editions per window."""
-    agg = edits.groupBy(window_col("ts", size, slide).alias("window")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("delta").alias("net_delta"),
-        F.sum(F.abs("delta")).alias("abs_delta"))
+    """Edit count, net and absolute size change over all editions per window.
+
+    On a table, totals are first taken per one-second pane, so each edit is
+    aggregated once instead of once per window it lies in (see
+    ``windows.count_per_window`` for why streams keep the direct form).
+    """
+    partial = {"n": F.count(F.lit(1)), "net_delta": F.sum("delta"),
+               "abs_delta": F.sum(F.abs("delta"))}
+    if edits.isStreaming:
+        agg = edits.groupBy(window_col("ts", size, slide).alias("window")).agg(
+            *[a.alias(name) for name, a in partial.items()])
+    else:
+        agg = sliding_from_panes(edits, [], size, slide, partial,
+                                 {"n": F.sum, "net_delta": F.sum, "abs_delta": F.sum})
     return flatten_window(agg)
 
 

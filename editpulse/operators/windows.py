@@ -21,17 +21,44 @@ def assign_windows(df: DataFrame, size: str = BATCH, slide: str | None = None,
 
 
 def count_per_window(df: DataFrame, keys: list[str], size: str = BATCH,
-                     slide: str | None = None, name: str = "n") -> DataFrame:
+                     slide: str | None = None, name: str = "n",
+                     panes: bool = False) -> DataFrame:
     """Rows per window and key: ``window, *keys, n``.
 
     Spark plans it as a partial hash aggregate in each map task, then a final
     one after the shuffle on ``(window, *keys)``; with the window in the key
     a popular key is spread over many reducers.
+
+    A sliding window copies each row into ``size / slide`` windows before
+    aggregating. With ``panes=True`` rows are first counted per slide-long
+    pane and only the pane counts are copied, which saves that factor of
+    work per row when a key has many rows per pane (editions, not titles).
+    Streams keep the direct form: there each extra chained aggregation costs
+    a state-store round trip per micro-batch, more than panes save.
     """
+    if panes and slide is not None and slide != size and not df.isStreaming:
+        return sliding_from_panes(df, keys, size, slide, {name: F.count(F.lit(1))}, {name: F.sum})
     return (df.groupBy(window_col("ts", size, slide).alias("window"), *keys)
             .agg(F.count(F.lit(1)).alias(name)))
 
 
+def sliding_from_panes(df: DataFrame, keys: list[str], size: str, slide: str,
+                       partial: dict, merge: dict) -> DataFrame:
+    """Sliding-window aggregates built from per-pane partial aggregates.
+
+    ``partial`` maps output names to aggregates over the rows of a pane
+    (a tumbling window of length ``slide``); ``merge`` maps the same names to
+    the function that combines pane values (``F.sum``, ``F.min``, ``F.max``).
+    A pane lies in exactly the windows that contain its last instant
+    (``window_time``), since panes and windows share the slide's alignment.
+    The two aggregations chain on event time, so this also runs on a stream.
+    """
+    pane = (df.groupBy(F.window("ts", slide).alias("pane"), *keys)
+            .agg(*[agg.alias(out) for out, agg in partial.items()]))
+    return (pane.groupBy(F.window(F.window_time("pane"), size, slide).alias("window"), *keys)
+            .agg(*[merge[out](out).alias(out) for out in partial]))
+
+
 def pick_one(counts: DataFrame, group: list[str], key: str, n: str = "n",
              smallest: bool = True) -> DataFrame:
     """The key with the smallest (or largest) ``n`` per group.
