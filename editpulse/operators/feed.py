@@ -6,6 +6,7 @@ All of them are row-wise projections and filters, except the receipt reports
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,11 +139,15 @@ def late_receipts(lines: DataFrame, threshold_ms: int = 10_000,
     per_id = lines.groupBy("recv_id").agg(F.max("ts").alias("ts"),
                                           F.any_value("line").alias("line"))
     bounds = per_id.approxQuantile("recv_id", [i / buckets for i in range(1, buckets)], 0.001)
-    edges = sorted(set(int(b) for b in bounds))
-    edge_arr = F.array(*[F.lit(e).cast("long") for e in edges]) if edges else \
-        F.array().cast("array<bigint>")
-    bucket = F.size(F.filter(edge_arr, lambda e: e <= F.col("recv_id")))
-    with_b = per_id.withColumn("bucket", bucket)
+    # Binary search in the JVM. Receipt numbers are compared as doubles, a
+    # monotone mapping, so every bucket is still a contiguous range of ids;
+    # order inside a bucket uses the exact numbers.
+    splits = [float("-inf"), *sorted(set(float(b) for b in bounds)), float("inf")]
+    if len(splits) < 3:                    # empty input: one bucket
+        splits.insert(1, 0.0)
+    bucketizer = Bucketizer(splits=splits, inputCol="_id", outputCol="bucket")
+    with_b = bucketizer.transform(per_id.withColumn("_id", F.col("recv_id").cast("double"))) \
+        .drop("_id")
     in_bucket = Window.partitionBy("bucket").orderBy("recv_id").rowsBetween(
         Window.unboundedPreceding, -1)
     local = with_b.withColumn("local_max", F.max("ts").over(in_bucket))
