@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.session import ensure_checkpoint_dir
+from editpulse.operators.learning import rank_positions
+from editpulse.session import checkpointed
 
 
 def coedit_edges(edits: DataFrame) -> DataFrame:
@@ -21,46 +22,57 @@ def coedit_edges(edits: DataFrame) -> DataFrame:
             .select("editor", "channel", "topic").distinct())
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """Component label (smallest member) of every vertex.
+def connected_components(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+    """Smallest reachable vertex id of every vertex of a bipartite graph.
 
-    ``edges`` links a vertex ``editor`` to a page ``(channel, topic)``;
-    ``vertices`` lists every ``editor``, linked or not. Each round gives a
-    page the smallest label of its editors, then each editor the smallest
-    label of its pages, then jumps every label to its own label's label.
-    It stops when no label changes; lineage is cut with ``checkpoint()``
-    (written under ``spark.checkpoint.dir``) so that long chains stay cheap.
+    ``edges`` holds ``(vid, pid)`` pairs of vertex and page ids, both longs.
+    Each round gives every page the smallest label of its vertices, every
+    vertex the smallest label of its pages, and then jumps each label to its
+    own label's label. It stops when no label changes. Lineage is cut with
+    ``checkpoint()`` (under ``spark.checkpoint.dir``), and each round's check
+    reads the checkpointed labels, which carry the previous value along.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = vertices.select("editor", F.col("editor").alias("label")).checkpoint()
-    edges = edges.checkpoint()
+    edges = checkpointed(edges)
+    labels = checkpointed(edges.select("vid").distinct().select("vid", F.col("vid").alias("label")))
     rounds = 0
     while True:
         rounds += 1
-        page = (edges.join(labels, "editor")
-                .groupBy("channel", "topic").agg(F.min("label").alias("plabel")))
-        via_pages = (edges.join(page, ["channel", "topic"])
-                     .groupBy("editor").agg(F.min("plabel").alias("cand")))
-        stepped = (labels.join(via_pages, "editor", "left")
-                   .select("editor", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        parent = stepped.select(F.col("editor").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("editor", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        page = (edges.join(labels, "vid").groupBy("pid").agg(F.min("label").alias("plabel")))
+        cand = (edges.join(page, "pid").groupBy("vid").agg(F.min("plabel").alias("cand")))
+        stepped = labels.join(cand, "vid").select(
+            "vid", F.col("label").alias("old"), F.least("label", "cand").alias("label"))
+        parent = stepped.select(F.col("vid").alias("label"), F.col("label").alias("grand"))
+        jumped = stepped.join(parent, "label").select(
+            "vid", "old", F.least("label", "grand").alias("label"))
         if rounds % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "editor")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+            jumped = checkpointed(jumped)
+        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("vid", "label")
         if changed == 0:
             return labels
 
 
 def coedit_components(edits: DataFrame) -> DataFrame:
-    """Each named editor with its community and the community's size."""
-    vertices = edits.filter(F.col("editor") != "").select("editor").distinct()
-    labels = connected_components(coedit_edges(edits), vertices)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "editor", F.col("label").alias("component"), "size")
+    """Each named editor with its community and the community's size.
+
+    The distinct (editor, page) links are computed once and checkpointed;
+    everything else derives from them. Editors and pages are numbered densely
+    in name order, so the rounds shuffle and join longs; because numbering
+    follows binary name order, the smallest number of a component is its
+    smallest editor name.
+    """
+    named = checkpointed(edits.filter(F.col("editor") != "")
+                         .select("editor", "channel", "topic").distinct())
+    editors = rank_positions(named.select("editor").distinct(), "editor") \
+        .withColumnRenamed("position", "vid")
+    links = coedit_edges(named)
+    pages = rank_positions(links.select("channel", "topic").distinct()
+                           .withColumn("page", F.struct("channel", "topic")), "page") \
+        .select("channel", "topic", F.col("position").alias("pid"))
+    edges = links.join(editors, "editor").join(pages, ["channel", "topic"]).select("vid", "pid")
+    labels = connected_components(edges)
+    resolved = (editors.join(labels, "vid", "left")
+                .select("editor", "vid", F.coalesce("label", "vid").alias("label")))
+    names = editors.select(F.col("vid").alias("label"), F.col("editor").alias("component"))
+    sizes = resolved.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return resolved.join(sizes, "label").join(names, "label").select("editor", "component", "size")

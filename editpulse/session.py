@@ -75,3 +75,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    The rows are persisted first: a reliable checkpoint otherwise computes
+    the plan twice, once for the action and once more to write the files.
+    """
+    from pyspark import StorageLevel
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
