@@ -65,16 +65,21 @@ def keep_channels(edits: DataFrame, editions: DataFrame) -> DataFrame:
 
 
 def quarantine_unparsed(lines: DataFrame) -> DataFrame:
-    """Messages that give no edition or no title, once per receipt, with why."""
-    msgs = keep_messages(lines)
-    parsed = msgs.select("recv_id", "ts", "line", T.clean_line("line").alias("_clean"))
+    """Messages that give no edition or no title, once per receipt, with why.
+
+    Receipts are made unique first. The test on the parsed fields then sits
+    above that aggregation, where Catalyst cannot push it down into the scan,
+    so each line is cleaned and parsed once, after the shuffle.
+    """
+    receipts = keep_messages(lines).groupBy("recv_id").agg(
+        F.any_value("ts").alias("ts"), F.any_value("line").alias("line"))
+    parsed = receipts.select("recv_id", "ts", "line", T.clean_line("line").alias("_clean"))
     fields = parsed.select("recv_id", "ts", "line",
                            T.channel_of("_clean").alias("channel"),
                            T.topic_of("_clean").alias("topic"))
     bad = fields.filter((F.col("channel") == "") | (F.col("topic") == ""))
     reason = F.when(F.col("channel") == "", "no_channel").otherwise("no_topic")
-    return (bad.select("recv_id", "ts", "line", reason.alias("reason"))
-            .dropDuplicates(["recv_id"]))
+    return bad.select("recv_id", "ts", "line", reason.alias("reason"))
 
 
 def _id_after(url, key: str):
@@ -86,14 +91,21 @@ def _id_after(url, key: str):
 
 
 def extract_revision_ids(edits: DataFrame) -> DataFrame:
-    """Revision, parent revision and recent-change ids from each diff URL."""
+    """Revision, parent revision and recent-change ids from each diff URL.
+
+    Receipts are made unique before the ids are read, which also keeps the
+    test on ``revision_id`` above the aggregation instead of letting it be
+    pushed (with the whole parse) into the scan.
+    """
+    receipts = edits.groupBy("recv_id").agg(F.any_value("url").alias("url"),
+                                            F.any_value("channel").alias("channel"))
     d, o, r = (_id_after(F.col("url"), k) for k in ("diff", "oldid", "rcid"))
-    out = edits.select(
+    out = receipts.select(
         "recv_id", "channel",
         F.coalesce(d, o).alias("revision_id"),
         F.when(d.isNotNull(), o).alias("parent_revision_id"),
         r.alias("rcid"))
-    return out.filter(F.col("revision_id").isNotNull()).dropDuplicates(["recv_id"])
+    return out.filter(F.col("revision_id").isNotNull())
 
 
 def feed_health(lines: DataFrame, size: str = BATCH) -> DataFrame:
