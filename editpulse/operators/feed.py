@@ -52,16 +52,15 @@ def repair_feed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", T.repair_line("line"))
 
 
-def keep_channels(edits: DataFrame, editions: DataFrame) -> DataFrame:
-    """Keep edits of the editions the analyses follow (``subscribed``).
+def keep_channels(edits: DataFrame, followed: list[str]) -> DataFrame:
+    """Keep edits of the editions the analyses follow.
 
-    The editions list is a small dimension table, so the semi join is
-    broadcast; the edits are never shuffled.
+    ``followed`` is the short list of followed edition codes (see
+    ``plans.reports.followed_editions``, which reads it from the editions
+    table with a size limit). The test is a plain ``IN`` list evaluated in
+    each map task; the edits are never shuffled.
     """
-    followed = (editions.filter(F.col("subscribed"))
-                .select("channel").distinct())
-    return edits.join(F.broadcast(followed), on="channel", how="left_semi") \
-        .select(*edits.columns)
+    return edits.filter(F.col("channel").isin(list(followed)))
 
 
 def quarantine_unparsed(lines: DataFrame) -> DataFrame:

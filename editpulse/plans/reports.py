@@ -59,8 +59,7 @@ def repair_feed(spark, data_dir):
 
 
 def keep_channels(spark, data_dir):
-    return edits(spark, data_dir).filter(
-        F.col("channel").isin(followed_editions(spark, data_dir)))
+    return FD.keep_channels(edits(spark, data_dir), followed_editions(spark, data_dir))
 
 
 def quarantine_unparsed_lines(spark, data_dir):

@@ -21,6 +21,10 @@ DEFAULT_CONF = {
     # before the shuffle, so one busy account does not ship every row.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (open windows, sessions) in RocksDB: off-heap and on
+    # local disk, so many open keys do not pressure the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
