@@ -14,6 +14,8 @@ from editpulse.operators import analytics as A
 from editpulse.operators import feed as FD
 from editpulse.operators import profiles as P
 from editpulse.operators.windows import assign_windows as assign
+from editpulse.session import fresh_folder
+from editpulse.sources.sinks import preview, with_time_partitions, write_results
 from editpulse.sources.tables import read_table
 
 
@@ -63,7 +65,11 @@ def keep_channels(spark, data_dir):
 
 
 def quarantine_unparsed_lines(spark, data_dir):
-    return FD.quarantine_unparsed(feed(spark, data_dir))
+    """Set aside messages without an edition or title in a quarantine table."""
+    out = fresh_folder(spark, "quarantine")
+    quarantined = FD.quarantine_unparsed(feed(spark, data_dir))
+    write_results(with_time_partitions(quarantined, "ts"), out)
+    return spark.read.parquet(out).select(*quarantined.columns)
 
 
 def extract_revision_ids(spark, data_dir):
@@ -90,8 +96,13 @@ def assign_windows(spark, data_dir):
                     F.col("window.end").alias("window_end"))
 
 
-def preview_batches(spark, data_dir):
-    return A.preview_batches(edits(spark, data_dir))
+def preview_batches(spark, data_dir, print_windows: int = 10):
+    """Up to ten edits per 10-second window; the first ``print_windows``
+    windows are printed to the console."""
+    picked = A.preview_batches(edits(spark, data_dir))
+    first = picked.select("window_start").distinct().orderBy("window_start").limit(print_windows)
+    preview(picked.join(first, "window_start").orderBy("window_start", "ts"), n=10 * print_windows)
+    return picked
 
 
 # Windowed ---------------------------------------------------------------------
