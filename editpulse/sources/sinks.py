@@ -32,6 +32,17 @@ def preview(df: DataFrame, n: int = 10, truncate: bool = False) -> None:
     df.show(n, truncate=truncate)
 
 
+def preview_stream(df: DataFrame, n: int = 10, checkpoint: str | None = None,
+                   processing_time: str | None = None):
+    """Print up to ``n`` rows of every micro-batch of a streaming result."""
+    writer = df.writeStream.format("console").option("numRows", n).option("truncate", False)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.outputMode("append").start()
+
+
 def preview_per_window(df: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` rows of each window, ready for :func:`preview` or a console sink."""
     from editpulse.operators.windows import top_n

@@ -180,3 +180,30 @@ def test_bot_classifier_separates_held_out_editors(spark, sf001):
     test = scored.filter(F.col("fold") == "test").withColumn("label", F.col("label").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(test)
     assert auc >= 0.85
+
+
+def test_forecast_matches_least_squares(spark):
+    import datetime as dt
+
+    import numpy as np
+    from editpulse.operators.learning import forecast_next_hour
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    counts = {0: 10, 1: 14, 2: 0, 3: 20, 5: 31}           # hour 4 is empty
+    rows = [("en", base + dt.timedelta(hours=h), None, n) for h, n in counts.items()]
+    hourly = spark.createDataFrame(rows, "channel string, window_start timestamp, window_end timestamp, n long")
+    got = forecast_next_hour(hourly, lookback=4).first()
+    hs = np.array([2, 3, 4, 5], dtype=float)
+    ns = np.array([0, 20, 0, 31], dtype=float)
+    slope, intercept = np.polyfit(hs, ns, 1)
+    assert got.forecast_n == pytest.approx(max(0.0, slope * 6 + intercept))
+    assert got.last_n == 31
+    start = hourly.sparkSession.createDataFrame([got]).select(F.unix_seconds("window_start")).first()[0]
+    assert start == int(base.timestamp()) + 6 * 3600
+
+
+def test_clusters_cover_every_named_editor(spark, sf001):
+    clusters = learned.editor_activity_clusters(spark, sf001)
+    editors = reports.edits(spark, sf001).filter(F.col("editor") != "").select("editor").distinct()
+    assert clusters.select("editor").exceptAll(editors).count() == 0
+    assert editors.exceptAll(clusters.select("editor")).count() == 0
+    assert clusters.select("cluster").distinct().count() > 1
