@@ -62,13 +62,19 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
                  prepare: Callable[[DataFrame], DataFrame] = feed_edits,
                  schema: StructType = FEED_SCHEMA, available_now: bool = True,
                  processing_time: str | None = None, preview_rows: int | None = None,
-                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                 max_files_per_trigger: int | None = None,
+                 state_partitions: int | None = None) -> list[StreamingQuery]:
     """Run a windowed analytic over a stream of files at ``job.source``.
 
     ``prepare`` turns routed lines into the analytic's input (by default the
     parsed edits of ``PRIV`` lines). With ``available_now`` the two queries
     run one after the other over what is there and then stop, as for a
     replay; otherwise both keep running and their handles are returned.
+
+    ``state_partitions`` sets the number of state partitions of the
+    aggregation. A stream keeps that number for its whole life (it is stored
+    in the checkpoint), so choose it for the peak key volume; by default the
+    session's ``spark.sql.shuffle.partitions`` applies.
     """
     source = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -88,12 +94,26 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    query = _start_with_partitions(spark, writer, state_partitions)
     if available_now:
         query.awaitTermination()
     return [router, query]
 
 
+def _start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start a query with its own shuffle-partition count; the query copies
+    the session's settings when it starts, so the session is restored after."""
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_results(spark: SparkSession, results: str, schema: StructType) -> DataFrame:
     """The final rows written so far, without the batch bookkeeping column."""
     if not fs.exists(spark, results):
