@@ -147,3 +147,18 @@ def test_transform_batches_records_failures(spark, workdir):
     transform_batches(stream, fn, sink, os.path.join(workdir, "ck"), on_error="record").awaitTermination()
     assert spark.read.parquet(f"{sink}/batch_id=*").first()["count"] == 2
     assert spark.read.parquet(f"{sink}/_errors/batch_id=*").count() == 1
+
+
+def test_ingest_restart_writes_each_row_once(spark, workdir):
+    src, out, ck = (os.path.join(workdir, n) for n in ("src", "edits", "ck"))
+    part1 = rows_at(1, [0, 1, 2]) + [(1, T0, rows_at(1, [0])[0][2])]     # a replay stays
+    part2 = rows_at(10, [3, 4]) + [(12, T0, None)]
+    write_file(spark, src, part1)
+    FJ.ingest_feed_edits(spark, src, out, ck).awaitTermination()
+    write_file(spark, src, part2)
+    FJ.ingest_feed_edits(spark, src, out, ck).awaitTermination()
+    FJ.ingest_feed_edits(spark, src, out, ck).awaitTermination()
+    got = FJ.read_edits_table(spark, out).drop("date", "hour")
+    want = feed_edits(spark.createDataFrame(part1 + part2, FEED_SCHEMA))
+    assert got.count() == want.count() == 6
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
