@@ -16,6 +16,7 @@ from editpulse.functions.time import utc_date
 from editpulse.operators.windows import top_n
 
 SESSION_GAP = "30 minutes"
+SESSION_BUCKET = "10 minutes"      # first-level split of each editor's edits
 
 
 def _ranked(df: DataFrame, partition: list[str], count: str, key: str, n: int) -> DataFrame:
@@ -135,18 +136,43 @@ def cross_channel_editors(edits: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_channels") >= 2).select("editor", "n_channels", "channels", "n")
 
 
-def editor_sessions(edits: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def editor_sessions(edits: DataFrame, gap: str = SESSION_GAP,
+                    bucket: str = SESSION_BUCKET) -> DataFrame:
     """Sessions of each editor: runs of edits at most ``gap`` apart.
 
-    Spark's session windows do the work: each edit opens ``[ts, ts + gap)``
-    and overlapping or touching intervals merge, so a gap of exactly 30
-    minutes stays inside one session. Sessions are first merged inside each
-    map task, so a busy account ships its sessions, not its edits.
+    A gap of exactly ``gap`` stays inside a session (Spark's session windows
+    merge touching intervals). On a table the work is split in two so that a
+    single busy account is never sorted in one task:
+
+    1. sessions are cut inside each (editor, ``bucket``-long time bucket);
+       that shuffle is keyed by the bucket too, so it spreads;
+    2. the fragments, a few per editor and bucket, are merged per editor with
+       a session window of dynamic gap: a fragment covers
+       ``[first edit, last edit + gap)``, and overlapping or touching
+       intervals join, exactly as the edits themselves would.
+
+    The editions of a session are a set (bounded by the number of editions).
+    On a stream one stateful session window does it all, merging sessions
+    inside each task before the shuffle.
     """
     named = edits.filter(F.col("editor") != "")
-    agg = named.groupBy("editor", F.session_window("ts", gap).alias("session")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_edits"),
-        F.collect_set("channel").alias("channels"))
+    if edits.isStreaming:
+        agg = named.groupBy("editor", F.session_window("ts", gap).alias("session")).agg(
+            F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+            F.count(F.lit(1)).alias("n_edits"), F.collect_set("channel").alias("channels"))
+    else:
+        bucket_us = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL {bucket})")
+        bucket_id = F.floor(F.unix_micros("ts") / bucket_us)
+        frag = named.groupBy("editor", bucket_id.alias("bucket"),
+                             F.session_window("ts", gap).alias("session")).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+            F.count(F.lit(1)).alias("n"), F.collect_set("channel").alias("chs"))
+        gap_us = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL {gap})")
+        reach_us = F.unix_micros("last_ts") - F.unix_micros("first_ts") + gap_us
+        reach = F.make_interval(secs=(reach_us / F.lit(1_000_000)).cast("decimal(18,6)"))
+        agg = frag.groupBy("editor", F.session_window("first_ts", reach).alias("session")).agg(
+            F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
+            F.sum("n").alias("n_edits"),
+            F.array_distinct(F.flatten(F.collect_list("chs"))).alias("channels"))
     return agg.select("editor", "session_start", "session_end", "n_edits",
                       F.size("channels").cast("bigint").alias("n_channels"))

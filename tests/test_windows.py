@@ -133,3 +133,38 @@ def test_preview_keeps_at_most_ten_edits_per_window(spark, sf001):
     assert sizes.exceptAll(expected).count() == 0 and expected.exceptAll(sizes).count() == 0
     keyed = edits.select("recv_id", "ts", "channel", "topic", "editor", "delta")
     assert preview.drop("window_start", "window_end").exceptAll(keyed).count() == 0
+
+
+def _brute_sessions(events, gap_us):
+    out = []
+    for editor in sorted({e for e, _, _ in events}):
+        rows = sorted((t, c) for e, t, c in events if e == editor)
+        cur = [rows[0]]
+        for t, c in rows[1:]:
+            if t - cur[-1][0] <= gap_us:
+                cur.append((t, c))
+            else:
+                out.append((editor, cur[0][0], cur[-1][0], len(cur), len({x for _, x in cur})))
+                cur = [(t, c)]
+        out.append((editor, cur[0][0], cur[-1][0], len(cur), len({x for _, x in cur})))
+    return sorted(out)
+
+
+def test_sessions_across_bucket_edges_match_brute_force(spark):
+    import random
+    rnd = random.Random(4)
+    minute, gap = 60_000_000, 30 * 60_000_000
+    base = int(T0.timestamp()) * 1_000_000
+    events = []
+    for editor in ("bot", "ann", "bo"):
+        t = base + rnd.randint(0, 50) * minute
+        for _ in range(60):
+            t += rnd.choice([0, 1, minute, 9 * minute, gap, gap + 1, 2 * gap, 45 * minute])
+            events.append((editor, t, rnd.choice(["en", "de", "fr"])))
+    rows = [(i, dt.datetime.fromtimestamp(t / 1e6, dt.timezone.utc), "", "t", c, "", e, 0)
+            for i, (e, t, c) in enumerate(events)]
+    df = spark.createDataFrame(rows, EDITS_SCHEMA)
+    got = sorted((r.editor, r.s, r.e, r.n_edits, r.n_channels) for r in P.editor_sessions(df).select(
+        "editor", F.unix_micros("session_start").alias("s"), F.unix_micros("session_end").alias("e"),
+        "n_edits", "n_channels").collect())
+    assert got == _brute_sessions(events, gap)
