@@ -6,6 +6,8 @@ All of them are row-wise projections and filters, except the receipt reports
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,14 +34,29 @@ def parse_edits(lines: DataFrame, keep=("recv_id", "ts")) -> DataFrame:
     """
     kept = [c for c in keep if c in lines.columns]
     cleaned = lines.select(*kept, T.clean_line("line").alias("_clean"))
-    return cleaned.select(*kept, *T.edit_fields("_clean"))
+    return parsed_once(cleaned.select(*kept, *T.edit_fields("_clean")))
+
+
+def parsed_once(edits: DataFrame) -> DataFrame:
+    """Count the parsed edits (an observed metric) and keep them parsed once.
+
+    Catalyst pushes a filter through projections by copying the projected
+    expressions into it, so ``channel == 'en'`` would clean and parse every
+    line once for the filter and again for the output. Filters are not
+    pushed through an observation, so tests on parsed fields run on the
+    parsed values; column pruning still passes, so a query parses only the
+    fields it reads. The metric ``edits_parsed_<id>`` reports the rows.
+    """
+    name = f"edits_parsed_{uuid.uuid4().hex[:8]}"
+    return edits.observe(name, F.count(F.lit(1)).alias("edits"))
 
 
 def edits_with_comments(lines: DataFrame, keep=("recv_id", "ts")) -> DataFrame:
     """Parsed edits of the ``PRIV`` lines plus each edit's summary ``comment``."""
     kept = [c for c in keep if c in lines.columns]
     cleaned = keep_messages(lines).select(*kept, T.clean_line("line").alias("_clean"))
-    return cleaned.select(*kept, *T.edit_fields("_clean"), T.comment_of("_clean").alias("comment"))
+    return parsed_once(cleaned.select(*kept, *T.edit_fields("_clean"),
+                                      T.comment_of("_clean").alias("comment")))
 
 
 def feed_edits(lines: DataFrame, keep=("recv_id", "ts")) -> DataFrame:
