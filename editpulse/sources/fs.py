@@ -26,3 +26,21 @@ def file_glob(path: str) -> str:
     """A glob matching exactly one file, for sources that want a folder or glob."""
     path = path.rstrip("/")
     return path[:-1] + "[" + path[-1] + "]"
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` (creating its parent); False if ``dst`` exists."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    if fs.exists(d):
+        return False
+    fs.mkdirs(d.getParent())
+    return bool(fs.rename(s, d))
