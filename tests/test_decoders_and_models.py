@@ -207,3 +207,19 @@ def test_clusters_cover_every_named_editor(spark, sf001):
     assert clusters.select("editor").exceptAll(editors).count() == 0
     assert editors.exceptAll(clusters.select("editor")).count() == 0
     assert clusters.select("cluster").distinct().count() > 1
+
+
+def test_decoder_agrees_with_python_literals_on_odd_dumps(odd_dir):
+    import ast
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+    records = pq.read_table(os.path.join(odd_dir, "record_dumps.parquet")).column("record").to_pylist()
+    assert records
+    for rec in records:
+        # Python 3 reads the same literals once a long suffix is dropped.
+        expected = ast.literal_eval(re.sub(r"(:\s*[+-]?\d+)[lL](\s*[,}])", r"\1\2", rec))
+        expected = {k: v.encode("utf-16", "surrogatepass").decode("utf-16") if isinstance(v, str) else v
+                    for k, v in expected.items()}
+        assert D.decode_record(rec) == expected
