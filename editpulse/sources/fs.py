@@ -3,6 +3,8 @@ the cluster uses (HDFS, object stores, local disk)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,3 +46,37 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
         return False
     fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one piece: a temporary file, then a rename."""
+    fs, p = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_tmp-{p.getName()}-{uuid.uuid4().hex[:12]}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, p) and not fs.exists(p):
+        raise IOError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when a path glob matches at least one path."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0

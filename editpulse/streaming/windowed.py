@@ -124,4 +124,6 @@ def read_results(spark: SparkSession, results: str, schema: StructType) -> DataF
 
 def read_late_rows(spark: SparkSession, job: WindowedJob, schema: StructType = FEED_SCHEMA) -> DataFrame:
     """Rows that arrived behind the allowed lateness, as received."""
-    return spark.read.schema(schema).parquet(late_glob(job.routed))
+    if not fs.glob_matches(spark, late_glob(job.routed)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(late_glob(job.routed)).select(*schema.fieldNames())

@@ -11,6 +11,7 @@ from editpulse import cli
 from editpulse.plans.jobs import archive_edits
 from editpulse.sources import dumps as D
 from editpulse.sources.tables import read_log_files, read_table, read_text_files
+from editpulse.streaming.windowed import WindowedJob, read_late_rows
 
 
 def _write(path: str, text: str) -> None:
@@ -69,5 +70,6 @@ def test_cli_report_and_windowed_job(spark, sf0001):
     read_table(spark, sf0001, "feed_lines").write.parquet(src)
     cli.main(["windowed", "--analytic", "edits_per_channel", "--source", src,
               "--output", f"{work}/results", "--work", f"{work}/w"])
-    late = spark.read.parquet(f"{work}/w/routed/late/batch_id=*").count()
-    assert late == 0
+    job = WindowedJob(source=src, results=f"{work}/results", work_dir=f"{work}/w")
+    # Every window is still inside the allowed lateness, so none is final yet.
+    assert read_late_rows(spark, job).count() == 0
