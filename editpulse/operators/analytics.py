@@ -259,3 +259,12 @@ def contested_topics(edits: DataFrame, min_editors: int = 3) -> DataFrame:
         F.sum(F.when(d < 0, -d).otherwise(0)).alias("removed"))
     return flatten_window(agg.filter((F.col("n_editors") >= min_editors)
                                      & (F.col("added") > 0) & (F.col("removed") > 0)))
+
+
+def bot_share_per_hour(edits: DataFrame) -> DataFrame:
+    """Edits per edition and UTC hour with the part flagged as bot edits
+    (``B`` in the flag set), to watch automated load next to human activity."""
+    agg = edits.groupBy(window_col("ts", HOUR).alias("window"), "channel").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(T.has_flag(F.col("flags"), "B")).alias("n_bot"))
+    return flatten_window(agg.withColumn("bot_share", F.col("n_bot") / F.col("n")))

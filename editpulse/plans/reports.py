@@ -252,3 +252,7 @@ def revert_activity_per_channel_hour(spark, data_dir):
 
 def contested_topics_per_hour(spark, data_dir):
     return A.contested_topics(edits(spark, data_dir))
+
+
+def bot_share_per_channel_hour(spark, data_dir):
+    return A.bot_share_per_hour(edits(spark, data_dir))
