@@ -34,7 +34,7 @@ def followed_editions(spark: SparkSession, data_dir: str, limit: int = 10_000) -
     A short dimension list read on the driver; refused beyond ``limit``
     entries rather than silently truncated.
     """
-    rows = (read_table(spark, data_dir, "editions").filter(F.col("subscribed"))
+    rows = (read_table(spark, data_dir, "editions", spread=False).filter(F.col("subscribed"))
             .select("channel").distinct().limit(limit + 1).collect())
     if len(rows) > limit:
         raise ValueError(f"more than {limit} followed editions")
