@@ -166,7 +166,10 @@ def late_receipts(lines: DataFrame, threshold_ms: int = 10_000,
     """
     per_id = lines.groupBy("recv_id").agg(F.max("ts").alias("ts"),
                                           F.any_value("line").alias("line"))
-    bounds = per_id.approxQuantile("recv_id", [i / buckets for i in range(1, buckets)], 0.001)
+    # Bucket bounds only need to be roughly balanced: take them from a scan of
+    # the receipt column alone (no shuffle), not from the grouped receipts.
+    bounds = lines.select("recv_id").approxQuantile(
+        "recv_id", [i / buckets for i in range(1, buckets)], 0.001)
     # Binary search in the JVM. Receipt numbers are compared as doubles, a
     # monotone mapping, so every bucket is still a contiguous range of ids;
     # order inside a bucket uses the exact numbers.
