@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from editpulse.plans import reports
+from editpulse.plans import reports, sketches
 
 
 def plan(df) -> str:
@@ -25,15 +25,14 @@ def test_filter_on_a_parsed_field_does_not_repeat_the_parse(spark, sf001):
     assert "CollectMetrics" in p
 
 
-@pytest.mark.parametrize("name", [
-    "edits_per_channel", "sliding_hottest_topic", "hottest_word", "heavy_editor_count",
-    "top_topics_per_channel", "editor_sessions", "daily_channel_summary", "late_rows_report",
-    "edit_rate_anomalies", "approx_distinct_editors_per_channel_hour"])
-def test_analytics_run_without_python(spark, sf001, name):
-    p = plan(getattr(reports, name)(spark, sf001)) if hasattr(reports, name) else None
-    if p is None:
-        from editpulse.plans import sketches
-        p = plan(getattr(sketches, name)(spark, sf001))
+@pytest.mark.parametrize("module,name", [
+    (reports, "edits_per_channel"), (reports, "sliding_hottest_topic"), (reports, "hottest_word"),
+    (reports, "heavy_editor_count"), (reports, "top_topics_per_channel"),
+    (reports, "editor_sessions"), (reports, "daily_channel_summary"),
+    (reports, "late_rows_report"), (reports, "edit_rate_anomalies"),
+    (sketches, "approx_distinct_editors_per_channel_hour")])
+def test_analytics_run_without_python(spark, sf001, module, name):
+    p = plan(getattr(module, name)(spark, sf001))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in p
 
