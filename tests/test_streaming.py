@@ -162,3 +162,20 @@ def test_ingest_restart_writes_each_row_once(spark, workdir):
     want = feed_edits(spark.createDataFrame(part1 + part2, FEED_SCHEMA))
     assert got.count() == want.count() == 6
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_transform_batches_can_skip_failures(spark, workdir):
+    src = os.path.join(workdir, "src")
+    write_file(spark, src, rows_at(1, [0, 1]))
+    write_file(spark, src, rows_at(10, [2]))
+    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+
+    def fn(batch):
+        if batch.filter("recv_id = 10").count():
+            raise ValueError("made-up failure")
+        return batch.groupBy().count()
+
+    sink = os.path.join(workdir, "sink")
+    transform_batches(stream, fn, sink, os.path.join(workdir, "ck"), on_error="skip").awaitTermination()
+    assert spark.read.parquet(f"{sink}/batch_id=*").count() == 1
+    assert not os.path.exists(os.path.join(sink, "_errors"))
