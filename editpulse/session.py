@@ -93,3 +93,21 @@ def checkpointed(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def sized_for(input_bytes: int, target_partition_bytes: int = 256 << 20,
+              max_partitions: int = 200_000) -> dict:
+    """Partition settings for an input of ``input_bytes``.
+
+    Scans read ``target_partition_bytes`` per task; shuffles start with about
+    one partition per target size of input, which AQE then coalesces to its
+    advisory size, so reducers hold a few hundred megabytes and spill rarely.
+    Pass the result as ``build_session(extra_conf=...)``.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }

@@ -53,3 +53,11 @@ def test_sliding_edition_counts_use_panes(spark, sf001):
     # Edits are first counted per pane; only those counts are copied into the
     # overlapping windows, so the Expand sits above the lowest aggregate.
     assert "Expand" in p and p.rfind("Expand") < p.rfind("HashAggregate")
+
+
+def test_partition_sizing_scales_with_input():
+    from editpulse.session import sized_for
+    small, large = sized_for(1 << 30), sized_for(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(sized_for(10 << 40)["spark.sql.shuffle.partitions"]) == 40_960
