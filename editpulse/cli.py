@@ -20,7 +20,7 @@ import argparse
 from editpulse.operators import analytics as A
 from editpulse.operators import profiles as P
 from editpulse.plans import reports
-from editpulse.session import build_session
+from editpulse.session import build_session, sized_for
 from editpulse.streaming import feed_jobs as FJ
 from editpulse.streaming.windowed import WindowedJob, run_windowed
 
@@ -66,9 +66,14 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--name", required=True)
     r.add_argument("--data-dir", required=True)
     r.add_argument("--output", required=True)
+    for name in ("ingest", "archive", "dedup", "windowed", "report"):
+        sub.choices[name].add_argument(
+            "--input-gb", type=float, default=None,
+            help="size of the input, to size scan and shuffle partitions")
     args = parser.parse_args(argv)
 
-    spark = build_session(app_name=f"editpulse-{args.command}")
+    conf = sized_for(int(args.input_gb * (1 << 30))) if args.input_gb else None
+    spark = build_session(app_name=f"editpulse-{args.command}", extra_conf=conf)
     if args.command == "report":
         getattr(reports, args.name)(spark, args.data_dir).write.parquet(args.output)
         return
