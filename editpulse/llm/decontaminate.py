@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.words import ascii_lower, positions, words
+from editpulse.llm.words import ascii_lower, constant_array, positions, words
 
 SHINGLE = 5
 RADIUS = 15
@@ -65,13 +65,10 @@ def within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
     Items are indexed under every block value up to three bits away; a window
     looks up its own four blocks.
     """
-    spark = items.sparkSession
-    flips = (spark.range(1 << BLOCK_BITS).where(F.bit_count("id") <= RADIUS // BLOCKS)
-             .agg(F.collect_list(F.col("id").cast("int")).alias("flips")))
-    index = (items.select("item_id", "n_words", "print", F.inline(_blocks(F.col("print"))))
-             .crossJoin(F.broadcast(flips))
-             .select("item_id", "n_words", F.col("print").alias("item_print"), "block",
-                     F.explode(F.transform("flips", lambda f: f.bitwiseXOR(F.col("value")))).alias("value")))
+    flips = constant_array([m for m in range(1 << BLOCK_BITS) if m.bit_count() <= RADIUS // BLOCKS], "int")
+    index = (items.select("item_id", "n_words", F.col("print").alias("item_print"), F.inline(_blocks(F.col("print"))))
+             .select("item_id", "n_words", "item_print", "block", F.col("value").alias("own"), F.explode(flips).alias("flip"))
+             .withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).drop("own", "flip"))
     probes = windows.select("*", F.inline(_blocks(F.col("print"))))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     return (probes.join(index, ["n_words", "block", "value"]).where(near)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.words import ascii_lower, constant_rows, positions, words
+from editpulse.llm.words import ascii_lower, computed, constant_rows, positions, words
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM = 4
@@ -115,17 +115,18 @@ def scan_licenses(docs: DataFrame, min_cover: float = MIN_COVER) -> DataFrame:
     text counts as empty; equal rows get equal results.
     """
     folded = ascii_lower(F.col("text"))
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_key"),
-                        words(folded, SEPARATORS).alias("_words"), folded.contains("license").alias("_named"))
+    texts = computed(docs.select("doc_id", "text"), {
+        "_key": F.xxhash64("doc_id", "text"), "_words": words(folded, SEPARATORS),
+        "_named": folded.contains("license")}).drop("text")
     copies = notice_votes(texts)
     votes = copies.groupBy("_key").agg(
         F.max("cover").alias("_cover"),
         F.collect_set(F.when(F.col("cover") >= min_cover, F.col("label"))).alias("_found"))
     none = F.array(*[F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("long").alias("first"),
                               F.lit(None).cast("long").alias("last")) for _ in PHRASES])
-    based = texts.select("doc_id", "_key", F.size("_words").cast("long").alias("n_words"),
-                         F.when(F.col("_named"), phrase_places(F.col("_words"), list(PHRASES)))
-                         .otherwise(none).alias("_places"))
+    based = computed(texts, {
+        "n_words": F.size("_words").cast("long"),
+        "_places": F.when(F.col("_named"), phrase_places(F.col("_words"), list(PHRASES))).otherwise(none)}).drop("_words")
     place = F.col("_places")
     labels = F.array_compact(F.array(*[F.when(place[i]["n"] > 0, F.lit(label))
                                        for i, label in enumerate(PHRASES.values())]))

@@ -182,10 +182,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, targets: dict[str, float] |
              .selectExpr("part", f"cast(ceil(part_n / {length}) as long) as sequences", "part_n")
              .selectExpr("part", "sum(sequences) over (order by part) - sequences as base",
                          "sum(part_n) over (order by part) - part_n as before"))
-    served = (parts.join(sources, how="cross").join(sizes, ["part", "source"], "left")
-              .selectExpr("part", "source", "share", "base", "before", "coalesce(n, 0) as n")
-              .selectExpr("part", "source", "share", "base",
-                          "share * before - (sum(n) over (partition by source order by part) - n) as owed"))
+    served = (sizes.join(parts, "part").join(sources, "source").selectExpr(
+        "part", "source", "share", "base",
+        "share * before - (sum(n) over (partition by source order by part) - n) as owed"))
     return (grouped.join(served, ["part", "source"]).groupBy("part").applyInPandas(
         _pack(length), f"doc_id {kind}, source string, start long, length long, ids binary, doc_tokens long, "
                        "sequence_id long, offset long"))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.words import positions, words
+from editpulse.llm.words import computed, constant_array, positions, words
 
 BUCKETS = 1 << 14
 TRUSTED_SAMPLE = 20_000
@@ -92,7 +92,7 @@ def fit_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
 
 def likeness(w: Column, weights: list[float]) -> Column:
     """Mean log-likelihood ratio per n-gram; 0 for a text without words."""
-    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
+    table = constant_array(weights, "double")
     total = F.aggregate(positions(F.size(w)), F.lit(0.0), lambda acc, i: acc + F.get(table, _bucket(w, i).cast("int")))
     return F.when(F.size(w) > 0, total / F.size(w)).otherwise(F.lit(0.0))
 
@@ -115,8 +115,8 @@ def with_verdict(rows: DataFrame, docs: DataFrame, labels: DataFrame, min_score:
     """``rows`` (with ``text``) and the columns of :func:`judge_quality`, judged by weights of ``docs``."""
     weights = fit_weights(docs, labels)
     w = F.col("_words")
-    out = rows.withColumn("_words", words(F.col("text")))
-    out = out.withColumns(base_rules(F.col("text"), w) | {"score": likeness(w, weights)}).drop("_words")
+    out = computed(rows, {"_words": words(F.col("text"))})
+    out = computed(out, base_rules(F.col("text"), w) | {"score": likeness(w, weights)}).drop("_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (out.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))

@@ -31,6 +31,15 @@ def positions(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with more columns, each computed once per row.
+
+    A plain projection would be repeated inside later filters on it, and a word
+    list even inside each step over its words.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet in the shared folder and read back.
 
@@ -41,6 +50,11 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def constant_array(values: list, kind: str) -> Column:
+    """An array of constants; one text that Spark parses once keeps the plan small."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
+
+
 def constant_rows(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
     """A small table of constants, stated in the plan itself."""
     structs = [F.struct(*[F.lit(value).alias(name) for value, name in zip(row, names)]) for row in rows]
