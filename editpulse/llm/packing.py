@@ -136,9 +136,9 @@ def _pack(length: int):
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "n"], kind="stable")
         by = {s: rows for s, rows in group.groupby("source", sort=True)}
-        first = {s: rows.iloc[0] for s, rows in by.items()}
-        pieces = fill_sequences({s: rows["n"].tolist() for s, rows in by.items()},
-                                {s: r["share"] for s, r in first.items()}, {s: r["owed"] for s, r in first.items()}, length)
+        plan = group["plan"].iloc[0]
+        pieces = fill_sequences({s: rows["n"].tolist() for s, rows in by.items()}, {p["source"]: p["share"] for p in plan},
+                                {p["source"]: p["owed"] for p in plan}, length)
         docs = {s: (rows["doc_id"].tolist(), rows["n"].tolist(), rows["ids"].tolist()) for s, rows in by.items()}
         base = int(group["base"].iloc[0])
         out = []
@@ -185,6 +185,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, targets: dict[str, float] |
     served = (sizes.join(parts, "part").join(sources, "source").selectExpr(
         "part", "source", "share", "base",
         "share * before - (sum(n) over (partition by source order by part) - n) as owed"))
-    return (grouped.join(served, ["part", "source"]).groupBy("part").applyInPandas(
+    plans = served.groupBy("part").agg(F.min("base").alias("base"),
+                                       F.collect_list(F.struct("source", "share", "owed")).alias("plan"))
+    return (grouped.join(plans, "part").groupBy("part").applyInPandas(
         _pack(length), f"doc_id {kind}, source string, start long, length long, ids binary, doc_tokens long, "
                        "sequence_id long, offset long"))
