@@ -1,7 +1,7 @@
 """Remove passages that repeat across documents.
 
 Every window of 50 words is filed under its minimiser, the smallest hash of the
-three-word seeds inside it. Consecutive windows with one minimiser travel as one
+eight-word seeds inside it. Consecutive windows with one minimiser travel as one
 packed string to the minimiser's bucket. There they are sorted by document, and
 a window seen before belongs to an earlier document.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from editpulse.llm.words import saved
 
 WINDOW = 50
-SEED = 3
+SEED = 8
 SEEDS = WINDOW - SEED + 1
 # A seed is popular when more than this share of all strings is filed under it,
 # so at most 1 / POPULAR seeds are.
@@ -38,7 +38,7 @@ EMPTY_DIGEST = hashlib.sha256(b"").hexdigest()
 
 
 def seed_hashes(words: list[bytes]) -> np.ndarray:
-    """Hash of the three words from each place on, below 2 ** 63."""
+    """Hash of the eight words from each place on, below 2 ** 63."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     out = np.zeros(max(0, len(words) - SEED + 1), np.uint64)
     for k in range(SEED):
@@ -194,9 +194,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         _describe, f"doc_id {kind}, n_words long, digest binary, seeds array<long>, starts array<int>, counts array<int>"),
         "windows")
     firsts = described.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    owners = (described.where(F.size("seeds") > 0).join(firsts, "digest").where("doc_id = first")
-              .select("doc_id", F.inline(F.arrays_zip("seeds", "starts", "counts")))
-              .toDF("doc_id", "seed", "start", "count"))
+    owners = saved(described.where(F.size("seeds") > 0).join(firsts, "digest").where("doc_id = first")
+                   .select("doc_id", F.inline(F.arrays_zip("seeds", "starts", "counts")))
+                   .toDF("doc_id", "seed", "start", "count"), "runs")
     filed = saved(owners.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                                              F.count(F.lit(1)).alias("n")), "seeds")
     total = filed.agg(F.sum("n")).first()[0] or 0
