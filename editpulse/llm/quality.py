@@ -21,6 +21,8 @@ TRUSTED_SAMPLE = 20_000
 MIN_SCORE = -0.1
 MIN_WORDS = 50
 ENDING = 2
+# Strength of the belief, in n-grams, that trusted texts are like all others.
+PRIOR = 1000
 
 
 def repeated_word_count(w: Column) -> Column:
@@ -85,8 +87,8 @@ def fit_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
     weights = [0.0] * BUCKETS
     if good:
         for r in counts:
-            weights[r["bucket"]] = (math.log((r["good"] + 1) / (good + BUCKETS))
-                                    - math.log((r["n"] + 1) / (n + BUCKETS)))
+            usual = r["n"] / n
+            weights[r["bucket"]] = math.log((r["good"] + PRIOR * usual) / (good + PRIOR) / usual)
     return weights
 
 
