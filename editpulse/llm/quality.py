@@ -18,7 +18,7 @@ from editpulse.llm.words import computed, constant_array, positions, words
 
 BUCKETS = 1 << 14
 TRUSTED_SAMPLE = 20_000
-MIN_SCORE = -0.1
+MIN_SCORE = -0.3
 MIN_WORDS = 50
 ENDING = 2
 # Strength of the belief, in n-grams, that trusted texts are like all others.
