@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from editpulse.operators import analytics as A
-from editpulse.operators.feed import feed_edits, repair_feed
+from editpulse.operators.feed import feed_edits, repair_feed, parse_edits
 from editpulse.operators.sql import TOPIC_TOTALS_SQL, sql_over_edits as run_sql
 from editpulse.functions.time import utc_date
 from editpulse.session import fresh_folder
@@ -54,7 +55,7 @@ def _window_job(spark, data_dir, analytic, name) -> DataFrame:
     out = fresh_folder(spark, name)
     result = analytic(feed_edits(read_table(spark, data_dir, "feed_lines")))
     write_results(with_time_partitions(result, "window_start"), out)
-    return spark.read.parquet(out).select(*result.columns)
+    return spark.read.schema(result.schema).parquet(out).select(*result.columns)
 
 
 def quietest_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def archive_edits(archive: DataFrame) -> DataFrame:
     """
     kept = archive.filter(F.col("line").contains("PRIV"))
     repaired = repair_feed(kept).withColumnRenamed("file_mtime", "ts")
-    return feed_edits(repaired, keep=("file_path", "line_no", "ts")).select(*ARCHIVE_EDIT_COLUMNS)
+    return parse_edits(repaired, keep=("file_path", "line_no", "ts")).select(*ARCHIVE_EDIT_COLUMNS)
 
 
 def replay_archive_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def replay_archive_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_folder(spark, "archive-edits")
     edits = archive_edits(read_table(spark, data_dir, "archive_lines"))
     write_results(with_time_partitions(edits, "ts"), out, mode="append")
-    return spark.read.parquet(out).select(*ARCHIVE_EDIT_COLUMNS)
+    return spark.read.schema(edits.schema).parquet(out).select(*ARCHIVE_EDIT_COLUMNS)
 
 
 def import_dumps(decoded: DataFrame, out_dir: str) -> None:
@@ -100,12 +101,18 @@ def import_record_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_folder(spark, "dump-import")
     decoded = D.decode_dumps(read_table(spark, data_dir, "record_dumps"))
     import_dumps(decoded, out)
-    parsed = spark.read.option("basePath", out).parquet(f"{out}/outcome=parsed")
-    return parsed.select(*DUMP_EDIT_COLUMNS)
+    return _read_outcome(spark, out, decoded.schema, "parsed").select(*DUMP_EDIT_COLUMNS)
+
+
+def _read_outcome(spark: SparkSession, out_dir: str, schema: StructType, outcome: str) -> DataFrame:
+    """Rows of one outcome; none when the import gave none."""
+    schema = StructType([*schema.fields, StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("outcome") == outcome)
 
 
 def read_dump_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=quarantined") \
+    schema = StructType([StructField(c, StringType()) for c in ("batch_dir", "part_file", "record", "error")])
+    return _read_outcome(spark, out_dir, schema, "quarantined") \
         .select("batch_dir", "part_file", "record", "error")
 
 
@@ -131,7 +138,7 @@ def backfill_daily_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = FJ.read_edits_table(spark, f"{work}/feed-edits")
     history = daily_history(dump_edits, archive, feed)
     write_results(history, f"{work}/history")
-    return spark.read.parquet(f"{work}/history").select(
+    return spark.read.schema(history.schema).parquet(f"{work}/history").select(
         "date", "channel", "source", "n", "net_delta", "abs_delta")
 
 

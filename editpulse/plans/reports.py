@@ -15,7 +15,7 @@ from editpulse.operators import feed as FD
 from editpulse.operators import profiles as P
 from editpulse.operators.windows import assign_windows as assign
 from editpulse.session import fresh_folder
-from editpulse.sources.sinks import preview, with_time_partitions, write_results
+from editpulse.sources.sinks import print_rows, with_time_partitions, write_results
 from editpulse.sources.tables import read_table
 
 
@@ -69,7 +69,7 @@ def quarantine_unparsed_lines(spark, data_dir):
     out = fresh_folder(spark, "quarantine")
     quarantined = FD.quarantine_unparsed(feed(spark, data_dir))
     write_results(with_time_partitions(quarantined, "ts"), out)
-    return spark.read.parquet(out).select(*quarantined.columns)
+    return spark.read.schema(quarantined.schema).parquet(out).select(*quarantined.columns)
 
 
 def extract_revision_ids(spark, data_dir):
@@ -96,12 +96,10 @@ def assign_windows(spark, data_dir):
                     F.col("window.end").alias("window_end"))
 
 
-def preview_batches(spark, data_dir, print_windows: int = 10):
-    """Up to ten edits per 10-second window; the first ``print_windows``
-    windows are printed to the console."""
+def preview_batches(spark, data_dir):
+    """Up to ten edits of every 10-second window, also printed to the console."""
     picked = A.preview_batches(edits(spark, data_dir))
-    first = picked.select("window_start").distinct().orderBy("window_start").limit(print_windows)
-    preview(picked.join(first, "window_start").orderBy("window_start", "ts"), n=10 * print_windows)
+    print_rows(picked.orderBy("window_start", "ts"))
     return picked
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -58,6 +59,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get(_LOCAL_ROOT_KEY, None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="editpulse-")
         spark.conf.set(_LOCAL_ROOT_KEY, root)
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
@@ -95,8 +99,7 @@ def checkpointed(df):
     return out
 
 
-def sized_for(input_bytes: int, target_partition_bytes: int = 256 << 20,
-              max_partitions: int = 200_000) -> dict:
+def sized_for(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict:
     """Partition settings for an input of ``input_bytes``.
 
     Scans read ``target_partition_bytes`` per task; shuffles start with about
@@ -104,7 +107,7 @@ def sized_for(input_bytes: int, target_partition_bytes: int = 256 << 20,
     advisory size, so reducers hold a few hundred megabytes and spill rarely.
     Pass the result as ``build_session(extra_conf=...)``.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -32,6 +32,13 @@ def preview(df: DataFrame, n: int = 10, truncate: bool = False) -> None:
     df.show(n, truncate=truncate)
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row, fetching one partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def preview_stream(df: DataFrame, n: int = 10, checkpoint: str | None = None,
                    processing_time: str | None = None):
     """Print up to ``n`` rows of every micro-batch of a streaming result."""

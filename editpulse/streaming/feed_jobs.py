@@ -7,14 +7,17 @@ sink, whose commit log makes every micro-batch appear exactly once.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.operators.feed import distinct_receipts, feed_edits
 from editpulse.sources import fs
 from editpulse.sources.sinks import with_time_partitions
-from editpulse.sources.tables import FEED_SCHEMA
+from editpulse.sources.tables import EDITS_SCHEMA, FEED_SCHEMA
 from editpulse.streaming.batches import publish
 
 # Receipt numbers per block of the clean feed table; a merge reads only the
@@ -77,11 +80,13 @@ def ingest_feed_edits_batch(lines: DataFrame, output: str) -> None:
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return spark.read.parquet(archive).select("recv_id", "ts", "line", "date")
+    schema = StructType([*FEED_SCHEMA.fields, StructField("date", DateType())])
+    return spark.read.schema(schema).parquet(archive).select("recv_id", "ts", "line", "date")
 
 
 def read_edits_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*EDIT_COLUMNS, "date", "hour")
+    schema = StructType([*EDITS_SCHEMA.fields, StructField("date", DateType()), StructField("hour", IntegerType())])
+    return spark.read.schema(schema).parquet(output).select(*EDIT_COLUMNS, "date", "hour")
 
 
 # Clean feed table ----------------------------------------------------------------
@@ -124,8 +129,9 @@ def merge_receipts(lines: DataFrame, table: str, part_name: str) -> bool:
 class ReceiptMerger:
     """``foreachBatch`` sink that merges each micro-batch into the clean table.
 
-    Merges must not run concurrently on one table; a single stream is the
-    one writer.
+    Merges must not run concurrently on one table. ``writer`` names the
+    stream: batch numbers start anew with each checkpoint, so streams that
+    fill one table in turn need names of their own.
     """
 
     def __init__(self, table: str, writer: str = "stream"):
@@ -141,7 +147,7 @@ def stream_dedup_feed(spark: SparkSession, source: str, table: str, checkpoint:
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Drop replayed receipts while the feed streams, writing each receipt once."""
     writer = (feed_stream(spark, source, max_files_per_trigger).writeStream
-              .foreachBatch(ReceiptMerger(table)).option("checkpointLocation", checkpoint))
+              .foreachBatch(ReceiptMerger(table, f"stream-{crc32(checkpoint.encode()):08x}")).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from editpulse.operators.feed import feed_edits
 from editpulse.sources import fs
-from editpulse.sources.sinks import preview_per_window
+from editpulse.sources.sinks import preview_per_window, print_rows
 from editpulse.sources.tables import FEED_SCHEMA
 from editpulse.streaming.batches import publish
 from editpulse.streaming.router import LATENESS, admitted_glob, late_glob, start_router
@@ -54,7 +54,7 @@ class ResultWriter:
         wrote = publish(spark, f"{self.results}/batch_id={batch_id}",
                         lambda p: batch.write.parquet(p))
         if wrote and self.preview_rows:
-            preview_per_window(batch, self.preview_rows).show(10 * self.preview_rows, truncate=False)
+            print_rows(preview_per_window(batch, self.preview_rows))
 
 
 def run_windowed(spark: SparkSession, job: WindowedJob,

@@ -168,7 +168,7 @@ def test_heavy_hitter_summary_bounds(spark):
 
 def test_rank_positions_are_a_permutation_in_order(spark):
     df = spark.createDataFrame([(f"k{i:05d}",) for i in random.Random(1).sample(range(5000), 1000)], "key string")
-    ranked = rank_positions(df, "key", buckets=7)
+    ranked = rank_positions(df, "key")
     want = df.withColumn("p", F.row_number().over(Window.orderBy("key")) - 1)
     assert ranked.join(want, "key").filter(F.col("p") != F.col("position")).count() == 0
     assert ranked.count() == 1000
@@ -190,10 +190,13 @@ def test_forecast_matches_least_squares(spark):
     base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     counts = {0: 10, 1: 14, 2: 0, 3: 20, 5: 31}           # hour 4 is empty
     rows = [("en", base + dt.timedelta(hours=h), None, n) for h, n in counts.items()]
+    rows.append(("fr", base + dt.timedelta(hours=1), None, 6))  # quiet since
     hourly = spark.createDataFrame(rows, "channel string, window_start timestamp, window_end timestamp, n long")
-    got = forecast_next_hour(hourly, lookback=4).first()
-    hs = np.array([2, 3, 4, 5], dtype=float)
-    ns = np.array([0, 20, 0, 31], dtype=float)
+    forecasts = {r.channel: r for r in forecast_next_hour(hourly).collect()}
+    got = forecasts["en"]
+    assert forecasts["fr"].window_start == got.window_start and forecasts["fr"].last_n == 0
+    hs = np.arange(6, dtype=float)
+    ns = np.array([10, 14, 0, 20, 0, 31], dtype=float)
     slope, intercept = np.polyfit(hs, ns, 1)
     assert got.forecast_n == pytest.approx(max(0.0, slope * 6 + intercept))
     assert got.last_n == 31

@@ -59,5 +59,5 @@ def test_partition_sizing_scales_with_input():
     from editpulse.session import sized_for
     small, large = sized_for(1 << 30), sized_for(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(large["spark.sql.shuffle.partitions"]) == 409_600
     assert int(sized_for(10 << 40)["spark.sql.shuffle.partitions"]) == 40_960
