@@ -38,7 +38,7 @@ def _canon(v):
         return None if math.isnan(f) else round(f, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_canon(x) for x in v)
-    return v
+    return bytes(v) if isinstance(v, bytearray) else v
 
 
 def spark_rows(df: DataFrame, columns: list[str] | None = None) -> Counter:
