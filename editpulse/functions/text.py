@@ -62,6 +62,9 @@ def clean_line(line) -> Column:
     return F.regexp_replace(F.coalesce(_col(line), F.lit("")), CLEAN_PATTERN, "")
 
 
+REVERTED_EDITOR_PATTERN = r"(?:Reverted |Undid )[^\[]*by \[\[Special:Contributions/([^\[\]|]+)[|\]]"
+
+
 def _extract(clean: Column, pattern: str) -> Column:
     return F.regexp_extract(clean, pattern, 1)
 
@@ -97,6 +100,11 @@ def comment_of(clean) -> Column:
     return _extract(_col(clean), COMMENT_PATTERN)
 
 
+def reverted_editor_of(clean) -> Column:
+    """The account whose edit a revert or undo summary names, else ``''``."""
+    return _extract(_col(clean), REVERTED_EDITOR_PATTERN)
+
+
 def is_revert(comment) -> Column:
     return _col(comment).rlike(REVERT_PATTERN)
 

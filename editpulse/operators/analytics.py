@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions import text as T
+from editpulse.functions.sums import exact_sum, wide
 from editpulse.functions.time import BATCH, HOUR, flatten_window, window_col
 from editpulse.operators.windows import count_per_window, pick_one, sliding_from_panes, top_n
 
@@ -49,8 +50,8 @@ def edit_size_range(edits: DataFrame, size: str = BATCH) -> DataFrame:
 
 def _editor_chars(edits: DataFrame, size: str) -> DataFrame:
     return edits.groupBy(window_col("ts", size).alias("window"), "editor").agg(
-        F.sum(F.abs("delta")).alias("chars"),
-        F.max(F.abs("delta")).alias("largest"),
+        F.sum(F.abs(wide("delta"))).alias("chars"),
+        F.max(F.abs(wide("delta"))).alias("largest"),
         F.count(F.lit(1)).alias("n_edits"))
 
 
@@ -73,7 +74,7 @@ def heavy_editor_count(edits: DataFrame, threshold: int = 100, per: str = "windo
 def heavy_editors(edits: DataFrame, threshold: int = 100, size: str = BATCH) -> DataFrame:
     """Each editor above ``threshold`` characters per window, with the amount."""
     out = _editor_chars(edits, size).filter(F.col("chars") > threshold)
-    return flatten_window(out.select("window", "editor", "chars", "n_edits"))
+    return flatten_window(out.select("window", "editor", F.col("chars").try_cast("bigint").alias("chars"), "n_edits"))
 
 
 def quietest_channel(edits: DataFrame, size: str = BATCH, slide: str | None = None) -> DataFrame:
@@ -115,37 +116,36 @@ def sliding_change_volume(edits: DataFrame, size: str = SHORT_SIZE,
     aggregated once instead of once per window it lies in (see
     ``windows.count_per_window`` for why streams keep the direct form).
     """
-    partial = {"n": F.count(F.lit(1)), "net_delta": F.sum("delta"),
-               "abs_delta": F.sum(F.abs("delta"))}
+    d = wide("delta")
     if edits.isStreaming:
         agg = edits.groupBy(window_col("ts", size, slide).alias("window")).agg(
-            *[a.alias(name) for name, a in partial.items()])
+            F.count(F.lit(1)).alias("n"), exact_sum(d).alias("net_delta"), exact_sum(F.abs(d)).alias("abs_delta"))
     else:
+        partial = {"n": F.count(F.lit(1)), "net_delta": F.sum(d), "abs_delta": F.sum(F.abs(d))}
         agg = sliding_from_panes(edits, [], size, slide, partial,
-                                 {"n": F.sum, "net_delta": F.sum, "abs_delta": F.sum})
+                                 {"n": F.sum, "net_delta": exact_sum, "abs_delta": exact_sum})
     return flatten_window(agg)
 
 
 def sliding_hottest_topic(edits: DataFrame, size: str = SHORT_SIZE,
                           slide: str = SHORT_SLIDE) -> DataFrame:
     """Most edited title per edition over the last 10 seconds, every second."""
-    counts = count_per_window(edits, ["channel", "topic"], size, slide)
+    counts = count_per_window(edits, ["channel", "topic"], size, slide, panes=True)
     return flatten_window(pick_one(counts, ["window", "channel"], "topic", smallest=False))
 
 
-def silent_channels(edits: DataFrame, followed: list[str], size: str = BATCH) -> DataFrame:
+def silent_channels(edits: DataFrame, followed: DataFrame, size: str = BATCH) -> DataFrame:
     """Followed editions without any edit, per window that has traffic.
 
-    ``followed`` is the short list of edition codes the analyses follow. Each
-    window collects the followed editions it saw (at most ``len(followed)``
-    values) and the difference is exploded, so no window is paired with
-    every edition in a join.
+    ``followed`` holds the editions the analyses follow (``channel``). Each
+    window collects the editions it saw, and what it lacks of the followed ones
+    is exploded, so no window is paired with every edition in a join.
     """
-    wanted = F.array(*[F.lit(c) for c in sorted(set(followed))]).cast("array<string>")
-    seen = F.collect_set(F.when(F.col("channel").isin(list(followed)), F.col("channel")))
-    per_window = edits.groupBy(window_col("ts", size).alias("window")).agg(seen.alias("seen"))
-    out = per_window.select("window", F.explode(F.array_except(wanted, F.col("seen")))
-                            .alias("channel"))
+    wanted = followed.agg(F.collect_set("channel")).scalar()
+    per_window = edits.groupBy(window_col("ts", size).alias("window")).agg(
+        F.collect_set("channel").alias("seen"))
+    missing = per_window.select("window", F.array_except(wanted, F.col("seen")).alias("missing"))
+    out = missing.select("window", F.explode("missing").alias("channel"))
     return flatten_window(out)
 
 
@@ -168,12 +168,12 @@ def hourly_edits_per_channel(edits: DataFrame) -> DataFrame:
 
 def hourly_change_volume_per_channel(edits: DataFrame) -> DataFrame:
     """Net, absolute, added and removed size change per edition and hour."""
-    d = F.col("delta")
+    d = wide("delta")
     agg = edits.groupBy(window_col("ts", HOUR).alias("window"), "channel").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(d).alias("net_delta"),
-        F.sum(F.abs(d)).alias("abs_delta"),
-        F.sum(F.when(d > 0, d).otherwise(0)).alias("added"),
-        F.sum(F.when(d < 0, -d).otherwise(0)).alias("removed"))
+        F.count(F.lit(1)).alias("n"), exact_sum(d).alias("net_delta"),
+        exact_sum(F.abs(d)).alias("abs_delta"),
+        exact_sum(F.when(d > 0, d).otherwise(0)).alias("added"),
+        exact_sum(F.when(d < 0, -d).otherwise(0)).alias("removed"))
     return flatten_window(agg)
 
 
@@ -198,7 +198,7 @@ def new_pages_per_channel_hour(edits: DataFrame) -> DataFrame:
     """Page creations (flag ``N``) and their bytes per edition and hour."""
     created = edits.filter(T.has_flag(F.col("flags"), "N"))
     agg = created.groupBy(window_col("ts", HOUR).alias("window"), "channel").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("delta").alias("bytes"))
+        F.count(F.lit(1)).alias("n"), exact_sum("delta").alias("bytes"))
     return flatten_window(agg)
 
 
@@ -225,7 +225,7 @@ def edit_rate_anomalies(edits: DataFrame, size: str = BATCH, sigmas: float = 3.0
         ((F.max(F.unix_micros("window_start")) - F.min(F.unix_micros("window_start")))
          / F.max(step) + 1).cast("long").alias("n_windows")).withColumn("_one", F.lit(1))
     stats = counts.groupBy("channel").agg(
-        F.sum("n").alias("s1"), F.sum(F.col("n") * F.col("n")).alias("s2"))
+        F.sum("n").alias("s1"), F.sum(F.col("n").cast("double") * F.col("n")).alias("s2"))
     # A global aggregate is exactly one row; attach it to every edition.
     stats = stats.withColumn("_one", F.lit(1)).join(F.broadcast(span), "_one")
     mean = F.col("s1") / F.col("n_windows")
@@ -251,14 +251,56 @@ def revert_activity(edits: DataFrame) -> DataFrame:
 def contested_topics(edits: DataFrame, min_editors: int = 3) -> DataFrame:
     """Titles that at least ``min_editors`` editors both added to and removed
     from within one hour, per edition: candidates for an edit war."""
-    d = F.col("delta")
+    d = wide("delta")
     agg = edits.filter(F.col("topic") != "").groupBy(
         window_col("ts", HOUR).alias("window"), "channel", "topic").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("editor").alias("n_editors"),
         F.sum(F.when(d > 0, d).otherwise(0)).alias("added"),
         F.sum(F.when(d < 0, -d).otherwise(0)).alias("removed"))
     return flatten_window(agg.filter((F.col("n_editors") >= min_editors)
-                                     & (F.col("added") > 0) & (F.col("removed") > 0)))
+                                     & (F.col("added") > 0) & (F.col("removed") > 0))
+                          .withColumns({c: F.col(c).try_cast("bigint") for c in ("added", "removed")}))
+
+
+def reverted_editors(edits: DataFrame) -> DataFrame:
+    """How often each editor's work was reverted, by how many, next to their edits.
+
+    Needs the account each revert names (``feed.edits_with_reverted_editor``).
+    An edit counts once for its own editor and once for the account it reverts,
+    so one aggregation answers all; ``by`` is set on the second kind only.
+    """
+    own = F.struct(F.col("editor").alias("name"), F.lit(None).cast("string").alias("by"))
+    revert = F.struct(F.col("reverted_editor").alias("name"), F.col("editor").alias("by"))
+    roles = edits.select("channel", F.inline(F.array(own, revert))).filter(F.col("name") != "")
+    return (roles.groupBy("channel", F.col("name").alias("reverted_editor"))
+            .agg(F.count("by").alias("n_reverts"), F.count_distinct("by").alias("n_reverters"),
+                 F.count_if(F.col("by").isNull()).alias("n_edits"))
+            .filter(F.col("n_reverts") > 0))
+
+
+def edit_latency(edits: DataFrame, relays: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Delay from saving a revision to its arrival, per relay and UTC hour.
+
+    ``edits`` holds ``recv_id, ts, revision_id``, one row per receipt. Receipts
+    of no known relay count under ``''``. Edits are counted per millisecond of
+    delay first, so exact percentiles sort delays, not edits.
+    """
+    known = (edits.join(relays.select("recv_id", "relay"), "recv_id", "left")
+             .join(revisions.select("revision_id", "revised_at"), "revision_id", "left"))
+    delay = F.floor((F.unix_micros("ts") - F.unix_micros("revised_at")) / 1000).cast("long")
+    counts = known.groupBy(window_col("ts", HOUR).alias("window"), F.coalesce("relay", F.lit("")).alias("relay"),
+                           delay.alias("delay")).agg(F.count(F.lit(1)).alias("c"))
+    group = Window.partitionBy("window", "relay")
+    timed = F.when(F.col("delay").isNotNull(), F.col("c")).otherwise(0)
+    ranked = (counts.withColumn("timed", timed).withColumn("total", F.sum("timed").over(group))
+              .withColumn("upto", F.sum("timed").over(group.orderBy("delay"))))
+
+    def percentile(p: int):
+        return F.min(F.when(100 * F.col("upto") >= p * F.col("total"), F.col("delay")))
+
+    return flatten_window(ranked.groupBy("window", "relay").agg(
+        F.sum("c").alias("n"), F.sum("timed").alias("n_timed"), percentile(50).alias("median_ms"),
+        percentile(95).alias("p95_ms"), F.max("delay").alias("max_ms")))
 
 
 def bot_share_per_hour(edits: DataFrame) -> DataFrame:

@@ -59,6 +59,13 @@ def edits_with_comments(lines: DataFrame, keep=("recv_id", "ts")) -> DataFrame:
                                       T.comment_of("_clean").alias("comment")))
 
 
+def edits_with_reverted_editor(lines: DataFrame) -> DataFrame:
+    """Parsed edits of the ``PRIV`` lines plus the account a revert names, else ``''``."""
+    cleaned = keep_messages(lines).select("recv_id", "ts", T.clean_line("line").alias("_clean"))
+    return parsed_once(cleaned.select("recv_id", "ts", *T.edit_fields("_clean"),
+                                      T.reverted_editor_of("_clean").alias("reverted_editor")))
+
+
 def feed_edits(lines: DataFrame, keep=("recv_id", "ts")) -> DataFrame:
     """The edits of a raw feed: protocol messages only, each parsed."""
     return parse_edits(keep_messages(lines), keep=keep)
@@ -69,15 +76,12 @@ def repair_feed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", T.repair_line("line"))
 
 
-def keep_channels(edits: DataFrame, followed: list[str]) -> DataFrame:
-    """Keep edits of the editions the analyses follow.
+def keep_channels(edits: DataFrame, followed: DataFrame) -> DataFrame:
+    """Keep edits of the editions in ``followed`` (``channel``).
 
-    ``followed`` is the short list of followed edition codes (see
-    ``plans.reports.followed_editions``, which reads it from the editions
-    table with a size limit). The test is a plain ``IN`` list evaluated in
-    each map task; the edits are never shuffled.
+    Spark broadcasts the editions while they are few, so edits stay in place.
     """
-    return edits.filter(F.col("channel").isin(list(followed)))
+    return edits.join(followed.select("channel"), "channel", "left_semi").select(*edits.columns)
 
 
 def quarantine_unparsed(lines: DataFrame) -> DataFrame:
@@ -106,6 +110,18 @@ def _id_after(url, key: str):
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def edited_revisions(edits: DataFrame) -> DataFrame:
+    """``recv_id, ts, revision_id`` of each receipt whose URL names a revision."""
+    receipts = edits.groupBy("recv_id").agg(F.any_value("ts").alias("ts"), F.any_value("url").alias("url"))
+    number = F.coalesce(_id_after(F.col("url"), "diff"), _id_after(F.col("url"), "oldid"))
+    return receipts.select("recv_id", "ts", number.alias("revision_id")).filter(F.col("revision_id").isNotNull())
+
+
+def missed_revisions(revisions: DataFrame, edits: DataFrame) -> DataFrame:
+    """Revisions that no edit of the feed delivered."""
+    return revisions.join(edited_revisions(edits).select("revision_id"), "revision_id", "left_anti")
+
+
 def extract_revision_ids(edits: DataFrame) -> DataFrame:
     """Revision, parent revision and recent-change ids from each diff URL.
 
@@ -154,22 +170,22 @@ def distinct_receipts(lines: DataFrame) -> DataFrame:
 
 
 def late_receipts(lines: DataFrame, threshold_ms: int = 10_000,
-                  buckets: int = 200) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Receipts whose ts is more than ``threshold_ms`` behind earlier receipts.
 
     For receipt r, M is the largest ts among rows with a smaller recv_id. A
     global running maximum would pass every row through one task, so the
     receipt numbers are cut into ``buckets`` ranges of similar size (from
-    approximate quantiles): the maximum before a row is the larger of the
+    approximate quantiles; by default one per shuffle partition): the maximum before a row is the larger of the
     running maximum inside its range and the maxima of all earlier ranges,
     a table of ``buckets`` rows that is broadcast.
     """
-    per_id = lines.groupBy("recv_id").agg(F.max("ts").alias("ts"),
-                                          F.any_value("line").alias("line"))
+    buckets = buckets or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_id = lines.groupBy("recv_id").agg(F.max("ts").alias("ts"))
     # Bucket bounds only need to be roughly balanced: take them from a scan of
     # the receipt column alone (no shuffle), not from the grouped receipts.
     bounds = lines.select("recv_id").approxQuantile(
-        "recv_id", [i / buckets for i in range(1, buckets)], 0.001)
+        "recv_id", [i / buckets for i in range(1, buckets)], 1 / (4 * buckets))
     # Binary search in the JVM. Receipt numbers are compared as doubles, a
     # monotone mapping, so every bucket is still a contiguous range of ids;
     # order inside a bucket uses the exact numbers.
@@ -188,6 +204,9 @@ def late_receipts(lines: DataFrame, threshold_ms: int = 10_000,
     joined = local.join(F.broadcast(prefix), "bucket", "left")
     m = F.greatest(F.col("local_max"), F.col("prior_max"))
     lateness = F.floor((F.unix_micros(m) - F.unix_micros(F.col("ts"))) / F.lit(1000)).cast("long")
-    return (joined.withColumn("lateness_ms", lateness)
+    late = (joined.withColumn("lateness_ms", lateness)
             .filter(F.unix_micros(m) - F.unix_micros(F.col("ts")) > F.lit(threshold_ms * 1000))
+            .select("recv_id", "ts", "lateness_ms"))
+    # Only now fetch the lines, of the late receipts alone.
+    return (lines.select("recv_id", "line").join(late, "recv_id").dropDuplicates(["recv_id"])
             .select("recv_id", "ts", "line", "lateness_ms"))

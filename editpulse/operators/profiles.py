@@ -8,15 +8,15 @@ partial group limit in each map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions import text as T
+from editpulse.functions.sums import exact_sum, wide
 from editpulse.functions.time import utc_date
 from editpulse.operators.windows import top_n
 
 SESSION_GAP = "30 minutes"
-SESSION_BUCKET = "10 minutes"      # first-level split of each editor's edits
 
 
 def _ranked(df: DataFrame, partition: list[str], count: str, key: str, n: int) -> DataFrame:
@@ -78,8 +78,8 @@ def daily_channel_summary(edits: DataFrame) -> DataFrame:
     agg = edits.groupBy(utc_date("ts").alias("date"), "channel").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("editor").alias("n_editors"),
-        F.sum("delta").alias("net_delta"),
-        F.sum(F.abs("delta")).alias("abs_delta"),
+        exact_sum("delta").alias("net_delta"),
+        exact_sum(F.abs(wide("delta"))).alias("abs_delta"),
         F.count_if(T.has_flag(f, "M")).alias("n_minor"),
         F.count_if(T.has_flag(f, "B")).alias("n_bot"),
         F.count_if(T.has_flag(f, "N")).alias("n_new"),
@@ -109,7 +109,7 @@ def editor_activity_profile(edits: DataFrame) -> DataFrame:
         F.count_distinct("channel").alias("n_channels"),
         F.count_distinct("channel", "topic").alias("n_topics"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.sum("delta").alias("net_delta"), F.sum(F.abs("delta")).alias("abs_delta"),
+        exact_sum("delta").alias("net_delta"), exact_sum(F.abs(wide("delta"))).alias("abs_delta"),
         F.count_if(T.has_flag(F.col("flags"), "M")).alias("n_minor"))
 
 
@@ -118,10 +118,27 @@ def topic_activity(edits: DataFrame) -> DataFrame:
     return edits.groupBy("channel", "topic").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("editor").alias("n_editors"),
-        F.sum("delta").alias("net_delta"), F.sum(F.abs("delta")).alias("abs_delta"),
+        exact_sum("delta").alias("net_delta"), exact_sum(F.abs(wide("delta"))).alias("abs_delta"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def retention_cohorts(edits: DataFrame) -> DataFrame:
+    """How many editors come back in later hours, by the hour they first edited.
+
+    ``edits`` needs ``ts`` and ``editor``; editors without a name do not count.
+    An editor's hours are a set, bounded by the time span of the history.
+    """
+    hours = (edits.filter(F.col("editor") != "").groupBy("editor")
+             .agg(F.collect_set(F.window("ts", "1 hour").start).alias("hours")))
+    active = hours.select(F.array_min("hours").alias("cohort_start"), F.explode("hours").alias("hour"))
+    since = F.floor((F.unix_seconds("hour") - F.unix_seconds("cohort_start")) / 3600)
+    counts = active.groupBy("cohort_start", since.alias("hours_since")).agg(F.count(F.lit(1)).alias("n_editors"))
+    size = F.max(F.when(F.col("hours_since") == 0, F.col("n_editors"))).over(Window.partitionBy("cohort_start"))
+    return (counts.withColumn("cohort_size", size)
+            .select("cohort_start", "hours_since", "cohort_size", "n_editors",
+                    (F.col("n_editors") / F.col("cohort_size")).alias("share")))
+
+
 def cross_channel_editors(edits: DataFrame) -> DataFrame:
     """Editors active in two or more editions, with the sorted list of them.
 
@@ -136,17 +153,16 @@ def cross_channel_editors(edits: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_channels") >= 2).select("editor", "n_channels", "channels", "n")
 
 
-def editor_sessions(edits: DataFrame, gap: str = SESSION_GAP,
-                    bucket: str = SESSION_BUCKET) -> DataFrame:
+def editor_sessions(edits: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Sessions of each editor: runs of edits at most ``gap`` apart.
 
     A gap of exactly ``gap`` stays inside a session (Spark's session windows
     merge touching intervals). On a table the work is split in two so that a
     single busy account is never sorted in one task:
 
-    1. sessions are cut inside each (editor, ``bucket``-long time bucket);
-       that shuffle is keyed by the bucket too, so it spreads;
-    2. the fragments, a few per editor and bucket, are merged per editor with
+    1. edits of one editor in one ``gap``-long stretch of time always share a
+       session, so they are aggregated, before the shuffle already;
+    2. these fragments, one per editor and stretch, are merged per editor with
        a session window of dynamic gap: a fragment covers
        ``[first edit, last edit + gap)``, and overlapping or touching
        intervals join, exactly as the edits themselves would.
@@ -161,13 +177,10 @@ def editor_sessions(edits: DataFrame, gap: str = SESSION_GAP,
             F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
             F.count(F.lit(1)).alias("n_edits"), F.collect_set("channel").alias("channels"))
     else:
-        bucket_us = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL {bucket})")
-        bucket_id = F.floor(F.unix_micros("ts") / bucket_us)
-        frag = named.groupBy("editor", bucket_id.alias("bucket"),
-                             F.session_window("ts", gap).alias("session")).agg(
+        gap_us = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL {gap})")
+        frag = named.groupBy("editor", F.floor(F.unix_micros("ts") / gap_us).alias("stretch")).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
             F.count(F.lit(1)).alias("n"), F.collect_set("channel").alias("chs"))
-        gap_us = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL {gap})")
         reach_us = F.unix_micros("last_ts") - F.unix_micros("first_ts") + gap_us
         reach = F.make_interval(secs=(reach_us / F.lit(1_000_000)).cast("decimal(18,6)"))
         agg = frag.groupBy("editor", F.session_window("first_ts", reach).alias("session")).agg(

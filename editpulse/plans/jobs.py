@@ -14,7 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from editpulse.operators import analytics as A
 from editpulse.operators.feed import feed_edits, repair_feed, parse_edits
+from editpulse.operators.profiles import retention_cohorts
 from editpulse.operators.sql import TOPIC_TOTALS_SQL, sql_over_edits as run_sql
+from editpulse.functions.sums import exact_sum, wide
 from editpulse.functions.time import utc_date
 from editpulse.session import fresh_folder
 from editpulse.sources import dumps as D
@@ -124,8 +126,8 @@ def daily_history(dump_edits: DataFrame, archive: DataFrame, feed: DataFrame) ->
              feed.select("ts", "channel", "delta", F.lit("feed").alias("source"))]
     edits = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return with_time_partitions(edits, "ts").groupBy("date", "channel", "source").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("delta").alias("net_delta"),
-        F.sum(F.abs("delta")).alias("abs_delta"))
+        F.count(F.lit(1)).alias("n"), exact_sum("delta").alias("net_delta"),
+        exact_sum(F.abs(wide("delta"))).alias("abs_delta"))
 
 
 def backfill_daily_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +144,16 @@ def backfill_daily_edits(spark: SparkSession, data_dir: str) -> DataFrame:
         "date", "channel", "source", "n", "net_delta", "abs_delta")
 
 
+def editor_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which share of new editors comes back, hour by hour, over all three sources."""
+    dumps = D.decode_dumps(read_table(spark, data_dir, "record_dumps")).filter(
+        F.col("error").isNull() & F.col("batch_end").isNotNull())
+    edits = (dumps.select(F.col("batch_end").alias("ts"), "editor")
+             .union(archive_edits(read_table(spark, data_dir, "archive_lines")).select("ts", "editor"))
+             .union(feed_edits(read_table(spark, data_dir, "feed_lines")).select("ts", "editor")))
+    return retention_cohorts(edits)
+
+
 # Streaming jobs --------------------------------------------------------------------
 
 def ingest_feed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,4 +187,4 @@ def transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ck = fresh_folder(spark, "per-batch"), fresh_folder(spark, "per-batch-checkpoint")
     stream = FJ.feed_stream(spark, _feed_source(data_dir))
     run_per_batch(stream, _channel_counts, sink, ck, on_error="record").awaitTermination()
-    return spark.read.parquet(f"{sink}/batch_id=*").select("batch_id", "channel", "n")
+    return spark.read.parquet(f"{sink}/part=*").select("batch_id", "channel", "n")

@@ -6,6 +6,7 @@ code with the Spark plans, so the tests can compare the two. Placeholders
 expand from the shared files ``sql/_parse.sql`` and ``sql/_repair.sql``:
 
 * ``@EDITS@``  - the parsed edits of the feed's ``PRIV`` lines;
+* ``@EDITS_WITH_LINES@`` - the same with each edit's raw ``line``;
 * ``@PARSED@`` - the parse of every feed line;
 * ``@REPAIR@`` - the repaired form of an archive ``line``;
 * ``@ARCHIVE_EDITS@`` - the parsed edits of the repaired ``PRIV`` log lines.
@@ -35,6 +36,7 @@ def reference_sql(name: str) -> str:
                       f"FROM archive_lines WHERE contains(line, 'PRIV'))")
     text = text.replace("@ARCHIVE_EDITS@", _parse("file_path, line_no, ts", archive_source))
     text = text.replace("@EDITS@", _parse("recv_id, ts", "feed_lines WHERE contains(line, 'PRIV')"))
+    text = text.replace("@EDITS_WITH_LINES@", _parse("recv_id, ts, line", "feed_lines WHERE contains(line, 'PRIV')"))
     text = text.replace("@PARSED@", _parse("recv_id, ts", "feed_lines"))
     text = text.replace("@REPAIR@", repair)
     return text.strip()

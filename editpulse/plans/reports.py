@@ -28,17 +28,9 @@ def edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_edits(feed(spark, data_dir))
 
 
-def followed_editions(spark: SparkSession, data_dir: str, limit: int = 10_000) -> list[str]:
-    """Codes of the editions the analyses follow, from the editions table.
-
-    A short dimension list read on the driver; refused beyond ``limit``
-    entries rather than silently truncated.
-    """
-    rows = (read_table(spark, data_dir, "editions", spread=False).filter(F.col("subscribed"))
-            .select("channel").distinct().limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} followed editions")
-    return [r["channel"] for r in rows]
+def followed_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The editions the analyses follow (``channel``), from the editions table."""
+    return read_table(spark, data_dir, "editions", spread=False).filter(F.col("subscribed")).select("channel")
 
 
 # Feed-level ----------------------------------------------------------------
@@ -254,3 +246,16 @@ def contested_topics_per_hour(spark, data_dir):
 
 def bot_share_per_channel_hour(spark, data_dir):
     return A.bot_share_per_hour(edits(spark, data_dir))
+
+
+def reverted_editors(spark, data_dir):
+    return A.reverted_editors(FD.edits_with_reverted_editor(feed(spark, data_dir)))
+
+
+def missed_revisions(spark, data_dir):
+    return FD.missed_revisions(read_table(spark, data_dir, "revisions"), edits(spark, data_dir))
+
+
+def edit_latency_per_relay(spark, data_dir):
+    return A.edit_latency(FD.edited_revisions(edits(spark, data_dir)), read_table(spark, data_dir, "relay_receipts"),
+                          read_table(spark, data_dir, "revisions"))

@@ -42,6 +42,17 @@ EDITIONS_SCHEMA = StructType([
     StructField("subscribed", BooleanType()),
 ])
 
+RECEIPTS_SCHEMA = StructType([
+    StructField("recv_id", LongType()),
+    StructField("relay", StringType()),
+])
+
+REVISIONS_SCHEMA = StructType([
+    StructField("revision_id", LongType()),
+    StructField("channel", StringType()),
+    StructField("revised_at", TimestampType()),
+])
+
 EDITS_SCHEMA = StructType([
     StructField("recv_id", LongType()),
     StructField("ts", TimestampType()),
@@ -59,6 +70,8 @@ SCHEMAS = {
     "record_dumps": DUMP_SCHEMA,
     "typed_lines": TEXT_SCHEMA,
     "editions": EDITIONS_SCHEMA,
+    "relay_receipts": RECEIPTS_SCHEMA,
+    "revisions": REVISIONS_SCHEMA,
 }
 
 

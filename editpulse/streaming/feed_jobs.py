@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from editpulse.operators.feed import distinct_receipts, feed_edits
 from editpulse.sources import fs
 from editpulse.sources.sinks import with_time_partitions
-from editpulse.sources.tables import EDITS_SCHEMA, FEED_SCHEMA
+from editpulse.sources.tables import EDITS_SCHEMA, FEED_SCHEMA, read_text_files
 from editpulse.streaming.batches import publish
 
 # Receipt numbers per block of the clean feed table; a merge reads only the
@@ -74,9 +74,21 @@ def ingest_feed_edits(spark: SparkSession, source: str, output: str, checkpoint:
     return _start(edits, output, checkpoint, ["date", "hour"], available_now, processing_time)
 
 
+def save_text_edits(spark: SparkSession, source: str, output: str, checkpoint: str,
+                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Save the edits in a folder of plain text lines as the files arrive.
+
+    Text carries no time per line: ``ts`` is the time of its file.
+    """
+    edits = feed_edits(read_text_files(spark, source, streaming=True), keep=("ts",))
+    return _start(with_time_partitions(edits, "ts"), output, checkpoint, ["date"], available_now, processing_time)
+
+
 def ingest_feed_edits_batch(lines: DataFrame, output: str) -> None:
     """The same as :func:`ingest_feed_edits` for files read as a table."""
-    edits_with_time(lines).write.mode("append").partitionBy("date", "hour").parquet(output)
+    # Rows of one hour meet in few tasks, so an hour gets few files.
+    edits = edits_with_time(lines).hint("rebalance", F.col("date"), F.col("hour"))
+    edits.write.mode("append").partitionBy("date", "hour").parquet(output)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -117,12 +129,11 @@ def merge_receipts(lines: DataFrame, table: str, part_name: str) -> bool:
     incoming = _blocked(distinct_receipts(lines))
     fresh = incoming
     if fs.exists(spark, table):
-        blocks = incoming.agg(F.min("recv_block").alias("lo"), F.max("recv_block").alias("hi")).first()
-        if blocks["lo"] is not None:
-            seen = (read_clean_feed(spark, table)
-                    .filter(F.col("recv_block").between(blocks["lo"], blocks["hi"]))
-                    .select("recv_block", "recv_id"))
-            fresh = incoming.join(seen, ["recv_block", "recv_id"], "left_anti")
+        # One number per 16 million receipts, so even a long list is short.
+        touched = [r[0] for r in _blocked(lines.select("recv_id")).select("recv_block").distinct().collect()]
+        seen = (read_clean_feed(spark, table).filter(F.col("recv_block").isin(touched))
+                .select("recv_block", "recv_id"))
+        fresh = incoming.join(seen, ["recv_block", "recv_id"], "left_anti")
     return publish(spark, target, lambda p: fresh.write.partitionBy("recv_block").parquet(p))
 
 

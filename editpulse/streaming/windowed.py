@@ -20,7 +20,7 @@ from editpulse.operators.feed import feed_edits
 from editpulse.sources import fs
 from editpulse.sources.sinks import preview_per_window, print_rows
 from editpulse.sources.tables import FEED_SCHEMA
-from editpulse.streaming.batches import publish
+from editpulse.streaming.batches import part_name, publish
 from editpulse.streaming.router import LATENESS, admitted_glob, late_glob, start_router
 
 
@@ -28,7 +28,7 @@ from editpulse.streaming.router import LATENESS, admitted_glob, late_glob, start
 class WindowedJob:
     """Locations of one windowed job; ``work_dir`` holds checkpoints and the
     routed input, ``results`` the final rows."""
-    source: str
+    source: str | DataFrame
     results: str
     work_dir: str
     lateness: str = LATENESS
@@ -45,13 +45,14 @@ class ResultWriter:
     """``foreachBatch`` sink: publish each batch's final rows once, and
     optionally print up to ``preview_rows`` rows per window."""
 
-    def __init__(self, results: str, preview_rows: int | None = None):
+    def __init__(self, results: str, checkpoint: str, preview_rows: int | None = None):
         self.results = results.rstrip("/")
+        self.checkpoint = checkpoint
         self.preview_rows = preview_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        wrote = publish(spark, f"{self.results}/batch_id={batch_id}",
+        wrote = publish(spark, f"{self.results}/{part_name(self.checkpoint, batch_id)}",
                         lambda p: batch.write.parquet(p))
         if wrote and self.preview_rows:
             print_rows(preview_per_window(batch, self.preview_rows))
@@ -64,7 +65,10 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
                  processing_time: str | None = None, preview_rows: int | None = None,
                  max_files_per_trigger: int | None = None,
                  state_partitions: int | None = None) -> list[StreamingQuery]:
-    """Run a windowed analytic over a stream of files at ``job.source``.
+    """Run a windowed analytic over the stream ``job.source``.
+
+    The source is a folder of Parquet files with ``schema`` or any streaming
+    DataFrame with a ``ts`` column, such as lines of text files or a socket.
 
     ``prepare`` turns routed lines into the analytic's input (by default the
     parsed edits of ``PRIV`` lines). With ``available_now`` the two queries
@@ -76,10 +80,15 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
     in the checkpoint), so choose it for the peak key volume; by default the
     session's ``spark.sql.shuffle.partitions`` applies.
     """
-    source = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        source = source.option("maxFilesPerTrigger", max_files_per_trigger)
-    router = start_router(source.parquet(job.source), job.routed, job.checkpoint("route"),
+    lines = job.source
+    if isinstance(lines, DataFrame):
+        schema = lines.schema
+    else:
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        lines = reader.parquet(lines)
+    router = start_router(lines, job.routed, job.checkpoint("route"),
                           job.lateness, available_now, processing_time)
     if available_now:
         router.awaitTermination()
@@ -88,7 +97,7 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
     watermarked = admitted.withWatermark("ts", job.lateness)
     result = analytic(prepare(watermarked))
     writer = (result.writeStream.outputMode("append")
-              .foreachBatch(ResultWriter(job.results, preview_rows))
+              .foreachBatch(ResultWriter(job.results, job.checkpoint("analytic"), preview_rows))
               .option("checkpointLocation", job.checkpoint("analytic")))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -118,7 +127,7 @@ def read_results(spark: SparkSession, results: str, schema: StructType) -> DataF
     """The final rows written so far, without the batch bookkeeping column."""
     if not fs.exists(spark, results):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(f"{results.rstrip('/')}/batch_id=*")
+    df = spark.read.schema(schema).parquet(f"{results.rstrip('/')}/part=*")
     return df.select(*schema.fieldNames())
 
 

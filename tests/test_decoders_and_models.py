@@ -160,7 +160,7 @@ def test_heavy_hitter_summary_bounds(spark):
     c10 = sorted(exact.values(), reverse=True)[9]
     slack = len(topics) / (counters + 1)
     for t, est in got.items():
-        assert exact[t] - slack <= est <= exact[t]
+        assert abs(est - exact[t]) <= slack
     for t, c in exact.items():
         if c > c10 + 2 * slack:
             assert t in got

@@ -145,8 +145,8 @@ def test_transform_batches_records_failures(spark, workdir):
 
     sink = os.path.join(workdir, "sink")
     transform_batches(stream, fn, sink, os.path.join(workdir, "ck"), on_error="record").awaitTermination()
-    assert spark.read.parquet(f"{sink}/batch_id=*").first()["count"] == 2
-    assert spark.read.parquet(f"{sink}/_errors/batch_id=*").count() == 1
+    assert spark.read.parquet(f"{sink}/part=*").first()["count"] == 2
+    assert spark.read.parquet(f"{sink}/_errors/part=*").count() == 1
 
 
 def test_ingest_restart_writes_each_row_once(spark, workdir):
@@ -177,5 +177,5 @@ def test_transform_batches_can_skip_failures(spark, workdir):
 
     sink = os.path.join(workdir, "sink")
     transform_batches(stream, fn, sink, os.path.join(workdir, "ck"), on_error="skip").awaitTermination()
-    assert spark.read.parquet(f"{sink}/batch_id=*").count() == 1
+    assert spark.read.parquet(f"{sink}/part=*").count() == 1
     assert not os.path.exists(os.path.join(sink, "_errors"))

@@ -65,8 +65,9 @@ def test_hottest_word_counts_each_occurrence(spark):
 
 def test_silent_channels(spark):
     edits = _edits(spark, [(1, "en", "a", "x", 1), (2, "xx", "a", "x", 1), (15, "de", "a", "x", 1)])
+    followed = spark.createDataFrame([("en",), ("de",), ("fr",)], "channel string")
     got = sorted((r.window_start.second, r.channel) for r in
-                 A.silent_channels(edits, ["en", "de", "fr"]).collect())
+                 A.silent_channels(edits, followed).collect())
     assert got == [(0, "de"), (0, "fr"), (10, "en"), (10, "fr")]
 
 
