@@ -30,7 +30,7 @@ def edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def followed_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editions the analyses follow (``channel``), from the editions table."""
-    return read_table(spark, data_dir, "editions", spread=False).filter(F.col("subscribed")).select("channel")
+    return read_table(spark, data_dir, "editions").filter(F.col("subscribed")).select("channel")
 
 
 # Feed-level ----------------------------------------------------------------

@@ -79,34 +79,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+# Session setting: number of tasks that parse a table, whatever its files.
+PARSE_TASKS = "spark.editpulse.parseTasks"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder with its declared schema.
 
-    With ``spread``, a table that the scan splits into fewer tasks than the
-    cluster has cores is spread over all of them (see :func:`spread_narrow`).
+    Parsing a line costs far more than moving it, and one row group is one
+    task. For tables of a few large row groups, set ``spark.editpulse.parseTasks``
+    to deal the rows out to that many tasks. Unset, nothing is shuffled.
     """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(data_dir, name))
-    return spread_narrow(df) if spread else df
-
-
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow scan over the cluster's default parallelism.
-
-    Parsing a line costs several regular-expression scans, far more than
-    moving it, so a file that Parquet cannot split (one row group) would
-    otherwise be parsed by a single task. Large inputs split into many tasks
-    already and are returned unchanged, without a shuffle. Filters on the
-    scan are still pushed below the repartition.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_lines(spark: SparkSession, source: str, streaming: bool = False,

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from editpulse.operators import analytics as A
@@ -132,6 +133,33 @@ def test_per_window_sql_and_failures_are_reported(spark, workdir):
     assert read_window_errors(spark, out).count() == 2
 
 
+def test_failing_rows_are_recorded_but_storage_failures_stop_the_batch(spark, workdir):
+    src, out, ck = (os.path.join(workdir, n) for n in ("src", "out", "ck"))
+    write_file(spark, src, rows_at(1, [0, 11, 25]))
+    write_file(spark, src, CLOSING)
+    broken = True
+
+    def deltas(edits):
+        # A made-up storage failure, and a division by zero in the first window.
+        if broken:
+            raise OSError("made-up storage failure")
+        return edits.select(F.expr("cast(60 div (recv_id - 1) as bigint)").alias("n"))
+
+    def run():
+        stream = spark.readStream.schema(FEED_SCHEMA).parquet(src)
+        runner = WindowBatchRunner(deltas, out, prepare=feed_edits)
+        run_window_batches(spark, stream, runner, ck).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert read_window_errors(spark, out).count() == 0
+    broken = False
+    run()
+    schema = spark.createDataFrame([], "n bigint").schema
+    assert sorted(r.n for r in read_window_results(spark, out, schema).collect()) == [30, 60]
+    assert [r.error.count("DIVIDE_BY_ZERO") > 0 for r in read_window_errors(spark, out).collect()] == [True]
+
+
 def test_transform_batches_records_failures(spark, workdir):
     src = os.path.join(workdir, "src")
     write_file(spark, src, rows_at(1, [0, 1]))
