@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from editpulse.operators import analytics as A
 from editpulse.operators import feed as FD
+from editpulse.operators import moves as M
 from editpulse.operators import profiles as P
 from editpulse.operators.windows import assign_windows as assign
 from editpulse.session import fresh_folder
@@ -259,3 +260,7 @@ def missed_revisions(spark, data_dir):
 def edit_latency_per_relay(spark, data_dir):
     return A.edit_latency(FD.edited_revisions(edits(spark, data_dir)), read_table(spark, data_dir, "relay_receipts"),
                           read_table(spark, data_dir, "revisions"))
+
+
+def page_histories_across_moves(spark, data_dir):
+    return M.page_histories(feed(spark, data_dir))

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from editpulse.operators import analytics as A
 from editpulse.operators import feed as FD
+from editpulse.operators import moves as M
 from editpulse.operators import profiles as P
 from editpulse.streaming.feed_jobs import save_text_edits
 
@@ -53,3 +54,17 @@ def test_text_lines_become_edits_once_across_restarts(spark, tmp_path):
     got = spark.read.parquet(out)
     assert sorted(r.editor for r in got.collect()) == ["E1", "E2", "F1", "F2"]
     assert got.where("ts is null").count() == 0
+
+
+def test_edits_follow_their_page_through_later_moves(spark):
+    # Made-up titles: A is renamed five times; a new page A appears after the first move.
+    chain = "ABCDEF"
+    events = [("edit", "A")] + [("move", a, b) for a, b in zip(chain, chain[1:])] + [("edit", "A"), ("edit", "D"), ("move", "A", "Z]z")]
+    rows = []
+    for i, (kind, *titles) in enumerate(events):
+        line = _line("E", "moved [[{}]] to [[{}]]".format(*titles) if kind == "move" else "")
+        rows.append((i, START + timedelta(seconds=i // 3), line.replace("[[\x0307T", "[[\x0307" + (
+            "Special:Log/move" if kind == "move" else titles[0]))))
+    df = spark.createDataFrame(rows + rows[:3], "recv_id long, ts timestamp, line string")
+    got = sorted((r.recv_id, r.topic, r.current_topic, r.n_moves) for r in M.page_histories(df).collect())
+    assert got == [(0, "A", "F", 5), (6, "A", "Z]z", 1), (7, "D", "D", 0)]
