@@ -14,6 +14,9 @@ from editpulse.llm import decontaminate, near_dedup, packing, quality, repeats
 from editpulse.llm.queries import vocabulary_path
 from editpulse.llm.words import saved
 
+# Documents with at least this share of their shingles in common are near copies.
+NEAR_PERCENT = 80
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but those with one of ``ids``; a null id among them counts too."""
@@ -29,7 +32,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("not kept"))
+    return _without(docs, near_dedup.near_duplicates(docs, NEAR_PERCENT).where("not kept"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

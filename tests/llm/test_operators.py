@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from editpulse.llm import (chat_format, decontaminate, html_text, licenses, near_dedup, packing, quality, repeats,
                            sharding, url_filter)
 from editpulse.llm.queries import vocabulary_path
@@ -56,6 +57,19 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert got[None].component_id is None and got[None].kept
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    docs = {}
+    for i in range(0, 40, 2):
+        text = prose(100)
+        # Words 30 and 60 differ: 86 of 106 shingles are shared, 81 %. A third one leaves 73 %.
+        docs[i], docs[i + 1] = " ".join(text), " ".join(text[:30] + ["x"] + text[31:60] + ["y"] + text[61:])
+        docs[100 + i] = " ".join(["z" if k in (15, 45, 75) else t for k, t in enumerate(text)])
+    got = {r.doc_id for r in corpus_pipeline.near_duplicates(spark, table(spark, docs), "").collect()}
+    assert got == {i for i in docs if i >= 100 or i % 2 == 0}
+    assert near_dedup.near_duplicates(table(spark, docs)).where("not kept").count() == 0
+    assert all((1 - (p / 100) ** near_dedup.ROWS) ** near_dedup.bands_for(p) <= 5e-7 for p in (80, 85, 90))
+
+
 def test_large_families_are_compared_in_blocks(monkeypatch):
     sets = [near_dedup.shingle_set(" ".join(["w%d" % (i if i != k else -k) for i in range(200)]).encode()) for k in range(40)]
     import numpy as np
