@@ -1,28 +1,21 @@
 """Find benchmark items inside documents.
 
-Item-sized windows of the documents and the items themselves get a 64-bit
-SimHash of their words. A multi-index over four blocks of 16 bits finds every
-window and item whose fingerprints differ in at most 15 bits: then some block
-differs in at most three. Each such pair is verified by the weighted overlap of
-its five-word shingles.
-
-Only windows that share a shingle with some item are fingerprinted. A window
-without one has no overlap at all, so nothing is lost.
+Item-sized windows are laid over the documents wherever they share a five-word
+shingle with an item. A window similar enough to an item lacks few of its
+shingles, so it holds at least one of any choice of slightly more. The choice
+falls on those that the fewest items share; windows and items that meet in one
+are compared by the weighted overlap of all their shingles. No similar pair is
+missed, and phrases common to many items pair nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.words import ascii_lower, constant_array, positions, words
+from editpulse.llm.words import ascii_lower, positions, words
 
 SHINGLE = 5
-RADIUS = 15
-BLOCKS = 4
-BLOCK_BITS = 16
 MIN_SIMILARITY = 0.8
 
 
@@ -35,44 +28,19 @@ def _starts(n: Column) -> Column:
     return positions(F.when(n > 0, F.greatest(n - (SHINGLE - 1), F.lit(1))).otherwise(F.lit(0)))
 
 
-def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """SimHash of the words ``w`` of each row: the columns ``keys`` and ``print``.
-
-    Bit ``b`` is set when most words have it in their hash. Two counts share
-    one sum, which keeps the aggregation to 32 columns.
-    """
-    halves = [F.sum(F.shiftrightunsigned("h", b).bitwiseAND(F.lit(0x100000001))).alias(f"s{b}") for b in range(32)]
-    sums = (texts.select(*keys, F.explode("w").alias("word")).withColumn("h", F.xxhash64("word"))
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *halves))
-    bits = []
-    for b in range(32):
-        low, high = F.col(f"s{b}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"s{b}", 32)
-        bits.append(F.when(2 * low > F.col("n"), F.lit(1 << b)).otherwise(F.lit(0)).cast("long"))
-        top = (1 << (b + 32)) - (1 << 64 if b == 31 else 0)
-        bits.append(F.when(2 * high > F.col("n"), F.lit(top)).otherwise(F.lit(0)).cast("long"))
-    return sums.select(*keys, reduce(lambda a, b: a.bitwiseOR(b), bits).alias("print"))
-
-
-def _blocks(print_: Column) -> Column:
-    mask = (1 << BLOCK_BITS) - 1
-    return F.array(*[F.struct(F.lit(b).alias("block"), F.shiftrightunsigned(print_, b * BLOCK_BITS)
-                              .bitwiseAND(F.lit(mask)).cast("int").alias("value")) for b in range(BLOCKS)])
-
-
-def within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """All pairs of a window and an item of its size within ``RADIUS`` bits.
+def telling_shingles(item_shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """The rarest shingles of each item, one more than a similar window may lack.
 
-    Items are indexed under every block value up to three bits away; a window
-    looks up its own four blocks.
+    A window at ``min_similarity`` holds at least that share of the item's
+    shingles. Result: ``item_id``, ``n_words`` and ``h``.
     """
-    flips = constant_array([m for m in range(1 << BLOCK_BITS) if m.bit_count() <= RADIUS // BLOCKS], "int")
-    index = (items.select("item_id", "n_words", F.col("print").alias("item_print"), F.inline(_blocks(F.col("print"))))
-             .select("item_id", "n_words", "item_print", "block", F.col("value").alias("own"), F.explode(flips).alias("flip"))
-             .withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).drop("own", "flip"))
-    probes = windows.select("*", F.inline(_blocks(F.col("print"))))
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    return (probes.join(index, ["n_words", "block", "value"]).where(near)
-            .select(*[c for c in windows.columns if c != "print"], "item_id").distinct())
+    shared = item_shingles.groupBy("h").agg(F.count(F.lit(1)).alias("uses"))
+    ranked = F.sort_array(F.collect_list(F.struct("uses", "h")))
+    # The small addend keeps rounding from taking one away.
+    lacking = F.floor(F.size("ranked") * F.lit(1 - min_similarity) + F.lit(1e-6)).cast("int")
+    return (item_shingles.join(shared, "h").groupBy("item_id", "n_words").agg(ranked.alias("ranked"))
+            .select("item_id", "n_words", F.explode(F.slice("ranked", F.lit(1), lacking + 1)).alias("s"))
+            .select("item_id", "n_words", F.col("s.h").alias("h")).distinct())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -100,8 +68,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
                    F.slice("w", F.col("start") + 1, F.col("n_words")), " ").alias("words")))
     windows = windows.distinct()
     spelled = windows.select("words", "n_words").distinct().withColumn("w", F.split("words", " "))
-    near = within_radius(fingerprints(spelled, ["words", "n_words"]),
-                         fingerprints(items, ["item_id", "n_words"]))
+    near = (spelled.select("words", "n_words", "w", F.explode(_starts(F.size("w"))).alias("i"))
+            .select("words", "n_words", _shingle(F.col("w"), F.col("i")).alias("h"))
+            .join(telling_shingles(item_shingles, min_similarity), ["n_words", "h"])
+            .select("words", "item_id").distinct())
     mine = (near.withColumn("w", F.split("words", " "))
             .select("words", "item_id", "w", F.explode(_starts(F.size("w"))).alias("i"))
             .groupBy("words", "item_id", _shingle(F.col("w"), F.col("i")).alias("h"))

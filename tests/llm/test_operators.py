@@ -125,6 +125,18 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert got[3, 3].start == 100 and got[3, 3].similarity == 1 and 0.8 <= got[60, 12].similarity < 1
 
 
+def test_leaks_cut_to_the_least_similarity_are_all_found(spark):
+    # 32 of 36 shingles are left of each item: a similarity of 32 / 40. All items share their first words.
+    rng.seed(5)
+    opening = prose(8)
+    items = {i: " ".join(opening + prose(32)) for i in range(1500)}
+    docs = {i: " ".join(prose(20) + (t.split()[4:] if i % 2 else t.split()[:36]) + prose(20)) for i, t in items.items()}
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontaminate.find_leaks(table(spark, docs), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in items}
+    assert min(r.similarity for r in found) == 0.8  # a few go on like their item by chance
+
+
 def test_licence_labels_and_places(spark):
     docs = {1: "Intro. Released under the MIT License. The MIT-license, again", 2: "Licensed under CC BY-NC 4.0.",
             3: "permit licenses", 4: None, 5: "mit license mit license", 6: "GNU General Public License, Apache License"}
