@@ -44,6 +44,26 @@ ARTICLE = {"article", "main"}
 # Elements that wrap a whole page or article, whatever their class says.
 WRAPPERS = ARTICLE | {"html", "body"}
 
+# Elements that end an open paragraph where they begin.
+BLOCKS = {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+    "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr",
+    "li", "listing", "main", "menu", "nav", "ol", "p", "plaintext", "pre", "search", "section", "summary", "table", "ul",
+    "xmp"}
+CELLS = {"td", "th", "caption", "colgroup"}
+GROUPS = {"tbody", "thead", "tfoot"}
+# What each start tag ends if its end tag is missing.
+ENDS = dict.fromkeys(BLOCKS, {"p"}) | {
+    "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"},
+    "optgroup": {"option", "optgroup"}, "td": CELLS, "th": CELLS, "tr": CELLS | {"tr"}
+} | dict.fromkeys(GROUPS, CELLS | GROUPS | {"tr"})
+# Elements whose end tag may be missing.
+OPTIONAL = set().union(*ENDS.values())
+# Elements out of which a tag ends nothing: for parts of tables, for items of lists and for others.
+TABLES = {"table", "template"}
+SCOPES = TABLES | {"td", "th", "caption", "object", "marquee", "applet"}
+ITEM_SCOPES = SCOPES | {"button"} | BLOCKS - {"address", "div", "p"}
+
 
 def _is_furniture(name: str, attributes: str) -> bool:
     if name in FURNITURE:
@@ -66,6 +86,7 @@ def lines_of(html: str) -> tuple[list[str], np.ndarray]:
     """
     tags = [(m.start(), m.end(), m[1], (m[2] or "").lower(), m[3] or "") for m in TAG.finditer(html)]
     lines, linked, inside = [""], [0], [False]
+    opened: list[str] = []
     at = links = articles = 0
     found = False
 
@@ -85,15 +106,17 @@ def lines_of(html: str) -> tuple[list[str], np.ndarray]:
             continue
         if name not in INLINE:
             lines.append(""), linked.append(0), inside.append(False)
+            del opened[_left_open(opened, closing, name):]
         if closing:
             links -= name == "a" and links > 0
             articles -= name in ARTICLE and articles > 0
         elif name not in VOID and not attributes.endswith("/") and _is_furniture(name, attributes):
-            i = _after(tags, i, name)
-            at = tags[i - 1][1] if i <= len(tags) and i else len(html)
-            if i > len(tags):
+            i, at = _after_optional(tags, i, name, opened) if name in OPTIONAL else _after(tags, i, name)
+            if at is None:
                 at = len(html)
         else:
+            if name not in INLINE and name not in VOID:
+                opened.append(name)
             links += name == "a"
             if name in ARTICLE:
                 articles, found = articles + 1, True
@@ -108,22 +131,70 @@ def lines_of(html: str) -> tuple[list[str], np.ndarray]:
     return lines, weights
 
 
-def _after(tags: list[tuple], i: int, name: str) -> int:
-    """Index behind the end tag of an element opened just before tag ``i``.
+def _left_open(opened: list[str], closing: str, name: str) -> int:
+    """How many of the ``opened`` elements, outermost first, a tag leaves open."""
+    if closing:
+        ends = {name}
+        scopes = TABLES if name in CELLS | GROUPS | {"tr", "table"} else SCOPES | {"ul", "ol"} if name == "li" else SCOPES
+    else:
+        ends = ENDS.get(name)
+        if not ends:
+            return len(opened)
+        scopes = TABLES if ends >= CELLS else ITEM_SCOPES if name in ("li", "dt", "dd") else SCOPES | {"button"}
+    left = len(opened)
+    for k in range(len(opened) - 1, -1, -1):
+        if opened[k] in ends:
+            left = k
+            if closing:
+                break
+        elif opened[k] in scopes:
+            break
+    return left
+
+
+def _after(tags: list[tuple], i: int, name: str) -> tuple[int, int | None]:
+    """Index of the tag behind an element opened just before tag ``i``, and where the text goes on.
 
     An element that is never closed ends where the next article begins, or
-    with the page (one more than the number of tags).
+    with the page (no place).
     """
     depth = 1
     for j in range(i, len(tags)):
         if tags[j][3] == name:
             depth += -1 if tags[j][2] else (0 if name in RAW else 1)
             if not depth:
-                return j + 1
+                return j + 1, tags[j][1]
+    return _next_article(tags, i)
+
+
+def _next_article(tags: list[tuple], i: int) -> tuple[int, int | None]:
     for j in range(i, len(tags)):
         if tags[j][3] in ARTICLE and not tags[j][2]:
-            return j
-    return len(tags) + 1
+            return j, tags[j][0]
+    return len(tags), None
+
+
+def _after_optional(tags: list[tuple], i: int, name: str, opened: list[str]) -> tuple[int, int | None]:
+    """Like :func:`_after` for an element inside ``opened`` that may lack its end tag.
+
+    It then ends before the tag that implies its end: the next of its kind, a
+    block after a paragraph, or the end of an element around it.
+    """
+    inner, j = [*opened, name], i
+    while j < len(tags):
+        start, end, closing, tag, _ = tags[j]
+        j += 1
+        if not tag or tag in INLINE:
+            continue
+        left = _left_open(inner, closing, tag)
+        if left <= len(opened):
+            return (j, end) if closing and left == len(opened) else (j - 1, start)
+        del inner[left:]
+        if tag in RAW and not closing:
+            j, _ = _after(tags, j, tag)
+        elif not closing and tag not in VOID:
+            inner.append(tag)
+    return _next_article(tags, i)
 
 
 def main_text(html: str | None, window: int = WINDOW) -> str:

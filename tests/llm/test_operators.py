@@ -192,6 +192,20 @@ def test_page_text_leaves_furniture_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<article></article>") == ""
 
 
+@pytest.mark.parametrize("body, text", [
+    ("<p class=notice>Moved<p>Article text</p><p>More</p>", "Article text More"),
+    ("<p class=notice>Moved <b>away</b><div>Text</div><p>More", "Text More"),
+    ("<div><p class=notice>Moved</div>Text<p>More</p>", "Text More"),
+    ("<ul><li class=promo>Buy<ul><li>this<li>that</ul>now<li>One<li>Two</ul><p>More", "One Two More"),
+    ("<ul><li>One<li class=promo>Buy <p>now</p></ul><ul><li>Two</ul>", "One Two"),
+    ("<dl><dt class=ad>Buy<dd>One<dd class=ad>Buy</dl>Two", "One Two"),
+    ("<table><tr class=ad><td>Buy<table><tr><td>now</table><tr><td>One<td class=ad>Buy<tr><td>Two</table>End", "One Two End"),
+    ("<p class=ad>Buy<script>'<p>'</script> now</p>Text", "Text"),
+    ("<li class=ad>Buy</li>Text", "Text")])
+def test_furniture_without_an_end_tag_ends_where_html_ends_it(body, text):
+    assert html_text.main_text(f"<body><article>{body}</article><footer>End") == text
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://WWW.example.com/en/1", "https://a.example.com/en/1?x", "http://a.example.com/english", "http://x.net/fr/",
             "http://x.net/fr", "http://com", "no url", None, "http://example.com:80/en/"]
