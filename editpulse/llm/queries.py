@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.llm import decontaminate, html_text, licenses, near_dedup, packing, quality, repeats, sharding, url_filter
+from editpulse.llm import (collocations, decontaminate, html_text, licenses, near_dedup, packing, quality, repeats,
+                           sharding, token_alignment, url_filter, vector_search)
 
 SHARDS = 8
 
@@ -69,3 +70,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Under which licences do documents say they are published?"""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words belong together, language by language?"""
+    return collocations.find_collocations(_table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vectors are closest to every hundredth one?"""
+    return vector_search.top_matches(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How do the tokens of two vocabularies line up in each document?"""
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
