@@ -32,7 +32,7 @@ TOP = 2000
 ABSORBED = 80
 TRIE_PHRASES = 1_000_000
 # Texts in one block.
-ROWS = 2000
+ROWS = 500
 
 # Everything that ends a piece of text becomes the word ".", A-Z become a-z.
 _BREAK = b"."
@@ -88,12 +88,13 @@ class PhraseTrie:
         """Give all edges of a level a slot, those of one parent side by side.
 
         All parents try a random base at once. Where two meet, the one with more edges stays.
+        If most fail, the others move on to fresh slots.
         """
         _, node, size = np.unique(parent, return_inverse=True, return_counts=True)
         slots = np.zeros(len(parent), np.int64)
-        left = np.argsort(size[node], kind="stable")
+        left, low = np.argsort(size[node], kind="stable"), 0
         while len(left):
-            start = random.randint(0, len(self.check) - 256, len(size))[node[left]]
+            start = random.randint(low, len(self.check) - 256, len(size))[node[left]]
             slot = start + byte[left]
             claim = np.zeros(len(self.check), np.int32)
             claim[slot] = node[left]
@@ -103,7 +104,7 @@ class PhraseTrie:
             self.base[parent[left[won]]] = start[won]
             slots[left[won]] = slot[won]
             if 4 * won.sum() < len(left):
-                grown = len(self.check)
+                low, grown = len(self.check), 4 * len(left) + 512
                 self.base = np.r_[self.base, np.zeros(grown, np.int32)]
                 self.check = np.r_[self.check, np.full(grown, -1, np.int32)]
             left = left[~won]
@@ -123,77 +124,90 @@ class PhraseTrie:
         return np.where(found, self.number[state], 0)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks one by one, since a batch of them can be large."""
+    return (batch.slice(i, 1) for batch in batches for i in range(len(batch)))
+
+
+def _array(column: pa.Array, kind: str) -> np.ndarray:
+    return np.frombuffer(column[0].as_buffer(), kind)
+
+
 def _overlaps(starts: np.ndarray) -> np.ndarray:
     """Positions where a phrase begins and another one a word later."""
     return np.flatnonzero((starts[:-1] > 0) & (starts[1:] > 0))
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every pair of overlapping phrases of a block with its count."""
-    for batch in batches:
-        for text in batch.column("starts"):
-            starts = np.frombuffer(text.as_buffer(), np.int64)
-            at = _overlaps(starts)
-            phrases, dense = np.unique(starts, return_inverse=True)
-            pairs, state = np.unique(dense[at] * len(phrases) + dense[at + 1], return_inverse=True)
-            first, second = np.divmod(pairs, max(1, len(phrases)))
-            yield pa.RecordBatch.from_pydict({
-                "first": phrases[first], "second": phrases[second],
-                "n": np.bincount(state, minlength=len(pairs)).astype(np.int64)})
+def _packed(starts: np.ndarray) -> tuple[bytes, bytes]:
+    """The different numbers, and each position's place among them, with one gap between phrases that don't touch."""
+    after = np.r_[0, starts[:-1]]
+    phrases, text = np.unique(starts[(starts > 0) | (after > 0)], return_inverse=True)
+    return phrases.tobytes(), text.astype("<i4").tobytes()
 
 
-def _parts(phrases: DataFrame):
-    """The phrases in parts that fit one trie each, at least one."""
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every pair of overlapping phrases of a block with its count."""
+    for row in _rows(batches):
+        phrases, text = _array(row["phrases"], "<i8"), _array(row["text"], "<i4").astype(np.int64)
+        at = _overlaps(phrases[text])
+        pairs, state = np.unique(text[at] * len(phrases) + text[at + 1], return_inverse=True)
+        first, second = np.divmod(pairs, max(1, len(phrases)))
+        yield pa.RecordBatch.from_pydict({
+            "first": phrases[first], "second": phrases[second],
+            "n": np.bincount(state, minlength=len(pairs)).astype(np.int64)})
+
+
+def _parts(phrases: DataFrame) -> Iterator[tuple[DataFrame, bool]]:
+    """The phrases in parts that fit one trie each, at least one, and whether it is the last."""
     parts = max(1, ceil(phrases.count() / TRIE_PHRASES))
     for i in range(parts):
-        yield phrases.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == i)
+        yield phrases.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == i), i == parts - 1
 
 
 def _number_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
-    """Texts as the numbers of their frequent words, 0 elsewhere."""
-    texts = blocks.select("lang", "words", "text", F.lit(None).cast("binary").alias("starts"))
-    for part in _parts(words):
+    """Blocks with the numbers of their frequent words, and 0 for the others, in place of the words."""
+    texts = blocks.select("lang", "words", "text", F.lit(None).cast("binary").alias("phrases"))
+    for part, last in _parts(words):
         rows = part.select("lang", "phrase", "id").toArrow()
         known = {lang: rows.filter(pc.equal(rows["lang"], lang)) for lang in pc.unique(rows["lang"]).to_pylist()}
         shared = blocks.sparkSession.sparkContext.broadcast(
             {lang: (own["phrase"].combine_chunks(), own["id"].to_numpy()) for lang, own in known.items()})
 
-        def number(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                out = []
-                for lang, words, text, starts in zip(*[batch.column(i) for i in range(4)]):
-                    listed, ids = shared.value.get(lang.as_py(), (pa.array([], pa.string()), np.zeros(0, np.int64)))
-                    at = pc.index_in(words.values, value_set=listed).fill_null(-1).to_numpy()
-                    found = np.r_[ids, 0][at][np.frombuffer(text.as_buffer(), "<i4")]
-                    before = np.frombuffer(starts.as_buffer(), np.int64) if starts.is_valid else 0
-                    out.append((found + before).tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:3], pa.array(out, pa.binary())], names=["lang", "words", "text", "starts"])
+        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                listed, ids = shared.value.get(row["lang"][0].as_py(), (pa.array([], pa.string()), np.zeros(0, np.int64)))
+                at = pc.index_in(row["words"][0].values, value_set=listed).fill_null(len(ids)).to_numpy()
+                found = np.r_[ids, 0][at]
+                if row["phrases"][0].is_valid:
+                    found = found + _array(row["phrases"], "<i8")
+                yield pa.RecordBatch.from_arrays([*row.columns[:3], pa.array([found.tobytes()], pa.binary())], schema=row.schema)
 
-        texts = saved(texts.mapInArrow(number, texts.schema), "frequent-words")
-    return texts.select("starts")
+        texts = texts.mapInArrow(number, texts.schema)
+        texts = saved(texts.select("phrases", "text") if last else texts, "frequent-words", "zstd")
+        shared.unpersist()
+    return texts
 
 
 def _lengthen(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Texts with the number of the phrase, one word longer than before, that begins at each position."""
-    texts = texts.select("starts", F.lit(None).cast("binary").alias("longer"))
-    for part in _parts(phrases):
+    """Blocks with the phrases, one word longer than before, that begin at each position."""
+    texts = texts.select("phrases", "text", F.lit(None).cast("binary").alias("found"))
+    for part, last in _parts(phrases):
         rows = part.select("first", "second", "id").toArrow()
         shared = texts.sparkSession.sparkContext.broadcast(PhraseTrie(*[column.to_numpy() for column in rows.columns]))
 
-        def advance(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                out = []
-                for text, longer in zip(batch.column("starts"), batch.column("longer")):
-                    starts = np.frombuffer(text.as_buffer(), np.int64)
-                    found = np.frombuffer(longer.as_buffer(), np.int64).copy() if longer.is_valid else np.zeros_like(starts)
-                    at = _overlaps(starts)
-                    found[at] += shared.value.find(starts[at], starts[at + 1])
-                    out.append(found.tobytes())
-                yield pa.RecordBatch.from_arrays([batch.column("starts"), pa.array(out, pa.binary())], names=["starts", "longer"])
+        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                starts = _array(row["phrases"], "<i8")[_array(row["text"], "<i4")]
+                found = _array(row["found"], "<i8").copy() if row["found"][0].is_valid else np.zeros(len(starts), np.int64)
+                at = _overlaps(starts)
+                found[at] += shared.value.find(starts[at], starts[at + 1])
+                out = [*_packed(found), None] if last else [row["phrases"][0], row["text"][0], found.tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([value], pa.binary()) for value in out], schema=row.schema)
 
-        texts = saved(texts.mapInArrow(advance, texts.schema), "phrases")
-    return texts.select(F.col("longer").alias("starts"))
+        texts = texts.mapInArrow(advance, texts.schema)
+        texts = saved(texts.select("phrases", "text") if last else texts, "phrases", "zstd")
+        shared.unpersist()
+    return texts
 
 
 def _numbered(phrases: DataFrame) -> DataFrame:
@@ -210,7 +224,8 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST, longest: int = LONGE
     and what follows those (``tails``).
     """
     rows = docs.where("text is not null").select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), "text")
-    blocks = saved(rows.mapInArrow(_blocks, "lang string, words array<string>, counts array<long>, text binary"), "texts")
+    blocks = saved(rows.mapInArrow(_blocks, "lang string, words array<string>, counts array<long>, text binary"),
+                   "texts", "zstd")
     words = (blocks.select("lang", F.inline(F.arrays_zip("words", "counts"))).where(F.col("words") != _BREAK.decode())
              .groupBy("lang", F.col("words").alias("phrase")).agg(F.sum("counts").alias("n")))
     words = saved(words, "word-counts")
