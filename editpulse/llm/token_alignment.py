@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -63,6 +64,12 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Different values in order; sorting is quicker here than the hash table of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
+
+
 @dataclass
 class Aligned:
     """Documents as lists of words, and the alignment of each different word."""
@@ -93,12 +100,14 @@ def align(texts: list[str | None], folder: str) -> Aligned:
     different = coded.dictionary.to_pylist()
     ids_a = [a.encode_ordinary(" " + word) for word in different]
     ids_b = b.encode(different, num_threads=1) if different else []
-    same = np.array([b"".join([pieces[i] for i in ids]) == b" " + word.encode() for word, ids in zip(different, ids_b)], bool)
+    same = np.ones(len(different), bool)
+    if b"".join([pieces[i] for i in chain.from_iterable(ids_b)]) != " ".join(["", *different]).encode():
+        same[:] = [b"".join([pieces[i] for i in ids]) == b" " + word.encode() for word, ids in zip(different, ids_b)]
     for i in np.flatnonzero(~same):
         ids_a[i], ids_b[i] = [], []
 
-    n_a, n_b = (np.array([len(i) for i in ids], np.int64) for ids in (ids_a, ids_b))
-    a, b = (np.array([i for word in ids for i in word], np.int64) for ids in (ids_a, ids_b))
+    n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
+    a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
     end_a, end_b = np.cumsum(sizes[a]), np.cumsum(np.array([len(p) for p in pieces])[b])
     shared = np.intersect1d(end_a, end_b, assume_unique=True)
     group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
@@ -138,10 +147,10 @@ def pair_documents(docs: Aligned) -> tuple[np.ndarray, np.ndarray]:
         return pairs, pairs
     owner = np.repeat(np.arange(len(docs.whole)), np.diff(docs.bounds))
     kept = docs.whole[owner]
-    held = np.unique(owner[kept] * len(docs.n_a) + docs.words[kept])
+    held = _distinct(owner[kept] * len(docs.n_a) + docs.words[kept])
     owner, word = np.divmod(held, len(docs.n_a))
     sizes = np.diff(docs.links)[word]
-    links = np.unique(np.repeat(owner, sizes) * len(pairs) + number[_runs(docs.links[word], sizes)])
+    links = _distinct(np.repeat(owner, sizes) * len(pairs) + number[_runs(docs.links[word], sizes)])
     counts = np.bincount(links % len(pairs), minlength=len(pairs))
     return pairs[counts > 0], counts[counts > 0]
 
