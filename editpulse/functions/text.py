@@ -144,6 +144,11 @@ def tokens(text) -> Column:
     return F.split(_col(text), " ", -1)
 
 
+def is_special(topic) -> Column:
+    """Whether a title names a special page, which is not an article or talk page."""
+    return _col(topic).startswith("Special:")
+
+
 def is_log_event(topic) -> Column:
     return _col(topic).startswith(LOG_EVENT_PREFIX)
 

@@ -1,8 +1,8 @@
 """Windowed analytics over edits and text lines.
 
 Each function takes a DataFrame of edits (``ts`` plus the six fields) or of
-lines (``ts, line``) and returns one built only from Spark built-ins. None calls
-an action, so each runs unchanged on a table or on a stream (in append mode,
+lines (``ts, line``) and returns one built only from Spark built-ins. All but
+those on ``rates_per_window`` call no action, so each runs unchanged on a table or on a stream (in append mode,
 after a watermark on ``ts``); the window struct is flattened into
 ``window_start, window_end`` only after the last aggregation.
 """
@@ -16,6 +16,7 @@ from editpulse.functions import text as T
 from editpulse.functions.sums import exact_sum, wide
 from editpulse.functions.time import BATCH, HOUR, flatten_window, window_col
 from editpulse.operators.windows import count_per_window, pick_one, sliding_from_panes, top_n
+from editpulse.session import checkpointed
 
 SLIDING_SIZE, SLIDING_SLIDE = "30 seconds", "10 seconds"      # last three batches
 SHORT_SIZE, SHORT_SLIDE = "10 seconds", "1 second"            # last ten seconds
@@ -211,27 +212,35 @@ def new_topics_per_hour(edits: DataFrame) -> DataFrame:
     return flatten_window(agg)
 
 
-def edit_rate_anomalies(edits: DataFrame, size: str = BATCH, sigmas: float = 3.0) -> DataFrame:
-    """Windows where an edition's edits exceed its mean by ``sigmas`` deviations.
+def rates_per_window(edits: DataFrame, size: str = BATCH) -> DataFrame:
+    """Edits per edition and window, with the edition's usual rate.
 
-    Mean and population deviation run over every window from the first to
+    Adds ``mean`` and ``sd`` of the edition, and the ``first_window`` and
+    ``last_window`` of the whole input. Windows without an edit have no row. Mean and population deviation run over every window from the first to
     the last edit of the whole input, empty ones counting as zero. They come
     from sums of n and n squared over the non-empty windows and the number of
-    windows in the range, so the empty windows are never built.
+    windows in the range, so the empty windows are never built. The counts are
+    checkpointed, since they are read three times.
     """
-    counts = flatten_window(count_per_window(edits, ["channel"], size))
+    counts = checkpointed(flatten_window(count_per_window(edits, ["channel"], size)))
     step = F.unix_micros("window_end") - F.unix_micros("window_start")
     span = counts.agg(
         ((F.max(F.unix_micros("window_start")) - F.min(F.unix_micros("window_start")))
-         / F.max(step) + 1).cast("long").alias("n_windows")).withColumn("_one", F.lit(1))
+         / F.max(step) + 1).cast("long").alias("n_windows"),
+        F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window")).withColumn("_one", F.lit(1))
     stats = counts.groupBy("channel").agg(
         F.sum("n").alias("s1"), F.sum(F.col("n").cast("double") * F.col("n")).alias("s2"))
     # A global aggregate is exactly one row; attach it to every edition.
     stats = stats.withColumn("_one", F.lit(1)).join(F.broadcast(span), "_one")
     mean = F.col("s1") / F.col("n_windows")
     var = F.greatest(F.col("s2") / F.col("n_windows") - mean * mean, F.lit(0.0))
-    stats = stats.select("channel", mean.alias("mean"), F.sqrt(var).alias("sd"))
-    return (counts.join(stats, "channel")
+    stats = stats.select("channel", mean.alias("mean"), F.sqrt(var).alias("sd"), "first_window", "last_window")
+    return counts.join(stats, "channel")
+
+
+def edit_rate_anomalies(edits: DataFrame, size: str = BATCH, sigmas: float = 3.0) -> DataFrame:
+    """Windows where an edition's edits exceed its mean by ``sigmas`` deviations."""
+    return (rates_per_window(edits, size)
             .filter(F.col("n") > F.col("mean") + F.lit(sigmas) * F.col("sd"))
             .select("channel", "window_start", "window_end", "n", "mean", "sd"))
 

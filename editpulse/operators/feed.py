@@ -66,6 +66,13 @@ def edits_with_reverted_editor(lines: DataFrame) -> DataFrame:
                                       T.reverted_editor_of("_clean").alias("reverted_editor")))
 
 
+def edits_with_irc_channel(lines: DataFrame) -> DataFrame:
+    """Parsed edits of the ``PRIV`` lines plus the IRC channel they were sent to, ``#`` included, else ``''``."""
+    sent_to = F.regexp_extract("line", "#[^ ]*", 0).alias("irc_channel")
+    cleaned = keep_messages(lines).select("recv_id", "ts", sent_to, T.clean_line("line").alias("_clean"))
+    return parsed_once(cleaned.select("recv_id", "ts", "irc_channel", *T.edit_fields("_clean")))
+
+
 def feed_edits(lines: DataFrame, keep=("recv_id", "ts")) -> DataFrame:
     """The edits of a raw feed: protocol messages only, each parsed."""
     return parse_edits(keep_messages(lines), keep=keep)

@@ -95,8 +95,9 @@ def edit_size_histogram(edits: DataFrame) -> DataFrame:
     """
     d = F.col("delta")
     direction = F.when(d > 0, "added").when(d < 0, "removed").otherwise("none")
-    magnitude = F.abs(d)
-    bit_len = F.length(F.bin(magnitude))
+    # As decimal digits, since the size of the smallest 64-bit number needs one bit more.
+    magnitude = F.abs(wide("delta")).cast("string")
+    bit_len = F.length(F.conv(magnitude, 10, 2))
     bucket = F.when(d == 0, 0).otherwise(bit_len - 1).cast("int")
     return edits.groupBy("channel", direction.alias("direction"), bucket.alias("bucket")) \
         .agg(F.count(F.lit(1)).alias("n"))

@@ -24,6 +24,7 @@ from editpulse.sources.fs import file_glob
 from editpulse.sources.sinks import with_time_partitions, write_results
 from editpulse.sources.tables import read_table, table_path
 from editpulse.streaming import feed_jobs as FJ
+from editpulse.streaming.page_state import read_page_state, stream_page_state
 from editpulse.streaming.per_batch import transform_batches as run_per_batch
 
 ARCHIVE_EDIT_COLUMNS = ["file_path", "line_no", "ts", "url", "topic", "channel",
@@ -188,3 +189,10 @@ def transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = FJ.feed_stream(spark, _feed_source(data_dir))
     run_per_batch(stream, _channel_counts, sink, ck, on_error="record").awaitTermination()
     return spark.read.parquet(f"{sink}/part=*").select("batch_id", "channel", "n")
+
+
+def stream_page_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest edit of every page, kept up to date while the feed streams in."""
+    table = fresh_folder(spark, "page-state")
+    stream_page_state(spark, _feed_source(data_dir), table, fresh_folder(spark, "page-state-checkpoint")).awaitTermination()
+    return read_page_state(spark, table)

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.operators import activity
 from editpulse.operators import analytics as A
+from editpulse.operators import disputes
 from editpulse.operators import feed as FD
 from editpulse.operators import moves as M
 from editpulse.operators import profiles as P
+from editpulse.operators import titles
 from editpulse.operators.windows import assign_windows as assign
 from editpulse.session import fresh_folder
 from editpulse.sources.sinks import print_rows, with_time_partitions, write_results
@@ -90,10 +93,13 @@ def assign_windows(spark, data_dir):
 
 
 def preview_batches(spark, data_dir):
-    """Up to ten edits of every 10-second window, also printed to the console."""
+    """Up to ten edits of every 10-second window, saved and also printed to the console."""
+    out = fresh_folder(spark, "preview")
     picked = A.preview_batches(edits(spark, data_dir))
-    print_rows(picked.orderBy("window_start", "ts"))
-    return picked
+    picked.write.parquet(out)
+    saved = spark.read.schema(picked.schema).parquet(out)
+    print_rows(saved.orderBy("window_start", "ts"))
+    return saved
 
 
 # Windowed ---------------------------------------------------------------------
@@ -264,3 +270,28 @@ def edit_latency_per_relay(spark, data_dir):
 
 def page_histories_across_moves(spark, data_dir):
     return M.page_histories(feed(spark, data_dir))
+
+
+def activity_cube(spark, data_dir):
+    return activity.activity_cube(FD.edits_with_irc_channel(feed(spark, data_dir)), read_table(spark, data_dir, "editions"),
+                                  read_table(spark, data_dir, "wikis"))
+
+
+def peak_concurrent_editors(spark, data_dir):
+    return activity.peak_concurrent_editors(P.editor_sessions(edits(spark, data_dir)))
+
+
+def edit_rate_change_points(spark, data_dir):
+    return activity.edit_rate_change_points(edits(spark, data_dir))
+
+
+def edit_review_sample(spark, data_dir):
+    return activity.edit_review_sample(edits(spark, data_dir))
+
+
+def influential_editors(spark, data_dir):
+    return disputes.influential_editors(FD.edits_with_reverted_editor(feed(spark, data_dir)))
+
+
+def near_identical_titles(spark, data_dir):
+    return titles.near_identical_titles(edits(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 FEED_SCHEMA = StructType([
@@ -64,6 +64,13 @@ EDITS_SCHEMA = StructType([
     StructField("delta", LongType()),
 ])
 
+WIKIS_SCHEMA = StructType([
+    StructField("channel", StringType()),
+    StructField("language", StringType()),
+    StructField("family", StringType()),
+    StructField("revert_phrases", ArrayType(StringType())),
+])
+
 SCHEMAS = {
     "feed_lines": FEED_SCHEMA,
     "archive_lines": ARCHIVE_SCHEMA,
@@ -72,6 +79,7 @@ SCHEMAS = {
     "editions": EDITIONS_SCHEMA,
     "relay_receipts": RECEIPTS_SCHEMA,
     "revisions": REVISIONS_SCHEMA,
+    "wikis": WIKIS_SCHEMA,
 }
 
 

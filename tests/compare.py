@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from editpulse.sources.tables import table_path
 
-TABLES = ["feed_lines", "archive_lines", "record_dumps", "typed_lines", "editions", "relay_receipts", "revisions"]
+TABLES = ["feed_lines", "archive_lines", "record_dumps", "typed_lines", "editions", "relay_receipts", "revisions", "wikis"]
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

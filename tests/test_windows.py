@@ -11,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from editpulse.operators import analytics as A
+from editpulse.operators import feed as FD
 from editpulse.operators import profiles as P
+from editpulse.operators.learning import editor_behaviour
+from editpulse.operators.windows import assign_windows
 from editpulse.plans import reports as R
 from editpulse.sources.tables import EDITS_SCHEMA
 
@@ -169,3 +172,58 @@ def test_sessions_across_bucket_edges_match_brute_force(spark):
         "editor", F.unix_micros("session_start").alias("s"), F.unix_micros("session_end").alias("e"),
         "n_edits", "n_channels").collect())
     assert got == _brute_sessions(events, gap)
+
+
+def _by_start(df, *columns):
+    """Rows as (seconds from T0 to the window's start, *columns)."""
+    start = ((F.unix_micros("window_start") - F.lit(int(T0.timestamp()) * 1_000_000)) / 1_000_000).cast("int")
+    return sorted(tuple(r) for r in df.select(start.alias("s"), *columns).collect())
+
+
+def test_hottest_topic_of_the_last_ten_seconds(spark):
+    # One edit lies in all ten windows that contain it; equal counts go to the smaller title.
+    edits = _edits(spark, [(20, "en", "b", "x", 1), (20.5, "en", "a", "x", 1), (22, "en", "b", "y", 1), (20, "de", "é", "x", 1)])
+    want = [(s, "de", "é", 1) for s in range(11, 21)]
+    want += [(s, "en", "a", 1) if s < 13 else (s, "en", "b", 2) for s in range(11, 21)] + [(21, "en", "b", 1), (22, "en", "b", 1)]
+    assert _by_start(A.sliding_hottest_topic(edits), "channel", "topic", "n") == sorted(want)
+
+
+def test_edit_lies_in_three_sliding_windows(spark):
+    edits = _edits(spark, [(30, "en", "edge", "x", 1), (39.999, "en", "inside", "x", 1)])
+    placed = assign_windows(edits, "30 seconds", "10 seconds").select(
+        F.col("window.start").alias("window_start"), "topic", (F.unix_seconds("window.end") - F.unix_seconds("window.start")).alias("n"))
+    assert _by_start(placed, "topic", "n") == [(s, t, 30) for s in (10, 20, 30) for t in ("edge", "inside")]
+
+
+def test_edit_sizes_may_be_negative_or_missing(spark):
+    # A missing size is parsed as 0.
+    edits = _edits(spark, [(1, "en", "a", "x", -500), (2, "en", "a", "x", 0), (3, "en", "a", "x", 7), (4, "fr", "a", "x", -3),
+                           (11, "en", "a", "x", 0)])
+    got = A.edit_size_range(edits)
+    sizes = [c for c in got.columns if c not in ("window_start", "window_end", "channel")]
+    assert _by_start(got, "channel", *sizes) == [(0, "en", -500, 7), (0, "fr", -3, -3), (10, "en", 0, 0)]
+
+
+def test_a_title_counts_across_editions(spark):
+    edits = _edits(spark, [(1, "en", "Rome", "x", 1), (2, "fr", "Rome", "y", 1), (3, "en", "rome", "x", 1), (12, "en", "Rome", "x", 1)])
+    assert _by_start(A.edits_per_topic(edits), "topic", "total") == [(0, "Rome", 2), (0, "rome", 1), (10, "Rome", 1)]
+
+
+def test_empty_words_count(spark):
+    lines = spark.createDataFrame([(T0, " a  b"), (T0, "a"), (T0, ""), (T0 + dt.timedelta(seconds=10), "a")], "ts timestamp, line string")
+    assert _by_start(A.word_counts(lines), "word", "n") == [(0, "", 3), (0, "a", 2), (0, "b", 1), (10, "a", 1)]
+
+
+def test_only_followed_editions_stay(spark):
+    edits = _edits(spark, [(1, "en", "a", "x", 1), (2, "it", "b", "x", 1), (3, "", "c", "x", 1), (4, "ja", "d", "x", 1), (5, "fr", "e", "x", 1)])
+    editions = spark.createDataFrame([("en", True), ("it", False), ("ja", None), ("fr", True)], "channel string, subscribed boolean")
+    kept = FD.keep_channels(edits, editions.where("subscribed"))
+    assert sorted(r.topic for r in kept.collect()) == ["a", "e"] and kept.columns == edits.columns
+
+
+def test_largest_size_changes_do_not_overflow(spark):
+    low, high = -(1 << 63), (1 << 63) - 1
+    edits = _edits(spark, [(1, "en", "a", "x", low), (2, "en", "a", "x", high), (3, "en", "a", "x", 0), (4, "en", "a", "x", -1)])
+    got = {(r.direction, r.bucket, r.n) for r in P.edit_size_histogram(edits).collect()}
+    assert got == {("removed", 63, 1), ("added", 62, 1), ("none", 0, 1), ("removed", 0, 1)}
+    assert editor_behaviour(edits).first().log_max_abs_delta == pytest.approx(63 * 0.693147, rel=1e-5)
