@@ -98,8 +98,8 @@ def edit_rate_change_points(edits: DataFrame, size: str = BATCH) -> DataFrame:
         counts[(frame["at_us"].to_numpy() - first) // step] = frame["n"]
         found = list(change_points((counts - frame["mean"].iloc[0]) / frame["sd"].iloc[0]))
         return pd.DataFrame({
-            "channel": frame["channel"].iloc[0], "detected_us": [first + i * step for i, _, _ in found],
-            "changed_us": [first + i * step for _, i, _ in found], "direction": [d for _, _, d in found]})
+            "channel": [frame["channel"].iloc[0]] * len(found), "detected_us": [first + i * step for i, _, _ in found],
+            "changed_us": [first + i * step for _, i, _ in found], "direction": [d for _, _, d in found]}, dtype=object)
 
     at = F.unix_micros("window_start")
     step = F.unix_micros("window_end") - at

@@ -82,6 +82,7 @@ def test_lasting_shift_is_dated_to_its_first_window(spark):
     counts[20] = 9
     rows = [(0, at(10 * w), "", "t", "en", "", "x", 0) for w, n in enumerate(counts) for _ in range(n)]
     rows += [(0, at(10 * w), "", "t", "steady", "", "x", 0) for w in range(80)]
+    rows += [(0, at(10 * w), "", "t", "even", "", "x", 0) for w in range(0, 80, 2)]  # varies, but never for long
     found = edit_rate_change_points(spark.createDataFrame(rows, EDITS_SCHEMA)).orderBy("detected_at").collect()
     z = (np.array(counts) - np.mean(counts)) / np.std(counts)
     ups = [r for r in found if r.direction == "up"]
