@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions import text as T
@@ -117,11 +117,16 @@ def _id_after(url, key: str):
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def revision_of(url) -> Column:
+    """The revision that an edit's URL names, null without one."""
+    url = F.col(url) if isinstance(url, str) else url
+    return F.coalesce(_id_after(url, "diff"), _id_after(url, "oldid"))
+
+
 def edited_revisions(edits: DataFrame) -> DataFrame:
     """``recv_id, ts, revision_id`` of each receipt whose URL names a revision."""
     receipts = edits.groupBy("recv_id").agg(F.any_value("ts").alias("ts"), F.any_value("url").alias("url"))
-    number = F.coalesce(_id_after(F.col("url"), "diff"), _id_after(F.col("url"), "oldid"))
-    return receipts.select("recv_id", "ts", number.alias("revision_id")).filter(F.col("revision_id").isNotNull())
+    return receipts.select("recv_id", "ts", revision_of("url").alias("revision_id")).filter(F.col("revision_id").isNotNull())
 
 
 def missed_revisions(revisions: DataFrame, edits: DataFrame) -> DataFrame:

@@ -30,7 +30,11 @@ def _parse(cols: str, source: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The expanded reference statement of report ``name``."""
-    text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    return with_parsed_edits((SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_parsed_edits(text: str) -> str:
+    """A statement with its placeholders expanded."""
     repair = _body("repair")
     archive_source = (f"(SELECT file_path, line_no, file_mtime AS ts, {repair} AS line "
                       f"FROM archive_lines WHERE contains(line, 'PRIV'))")
