@@ -1,10 +1,9 @@
 """Quality rules: fixed checks on repetition and length, then a language-model
 style score of how much a text resembles trusted documents.
 
-The score compares two multinomials over hashed pairs of neighbouring word endings, one of
-trusted documents and one of the whole corpus. Word endings carry the language,
-the punctuation and the layout of a text and are shared by far more documents
-than whole words are.
+The score compares two multinomials over hashed n-grams, one of trusted documents
+and one of the whole corpus. The n-grams are single whole words: longer ones are
+too rare in trusted texts to tell unusual documents from new ones.
 """
 
 from __future__ import annotations
@@ -18,11 +17,10 @@ from editpulse.llm.words import computed, constant_array, positions, words
 
 BUCKETS = 1 << 14
 TRUSTED_SAMPLE = 20_000
-MIN_SCORE = -0.3
+MIN_SCORE = -0.2
 MIN_WORDS = 50
-ENDING = 2
 # Strength of the belief, in n-grams, that trusted texts are like all others.
-PRIOR = 1000
+PRIOR = 10_000
 
 
 def repeated_word_count(w: Column) -> Column:
@@ -61,10 +59,8 @@ def base_rules(text: Column, w: Column) -> dict[str, Column]:
     }
 
 
-def _bucket(w: Column, i: Column) -> Column:
-    """Hash bucket of the endings of word ``i`` and the next; the last word pairs with none."""
-    return F.pmod(F.xxhash64(F.substring(F.get(w, i), -ENDING, ENDING), F.substring(F.get(w, i + 1), -ENDING, ENDING)),
-                  F.lit(BUCKETS))
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
 def fit_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
@@ -79,9 +75,8 @@ def fit_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
                .withColumn("trusted", F.lit(1)))
     texts = (docs.select("doc_id", words(F.col("text")).alias("w"))
              .join(F.broadcast(trusted), "doc_id", "left"))
-    grams = (texts.select("w", F.coalesce("trusted", F.lit(0)).alias("trusted"),
-                          F.explode(positions(F.size("w"))).alias("i"))
-             .select("trusted", _bucket(F.col("w"), F.col("i")).alias("bucket")))
+    grams = (texts.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode("w").alias("word"))
+             .select("trusted", _bucket(F.col("word")).alias("bucket")))
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("trusted").alias("good")).collect()
     n, good = sum(r["n"] for r in counts), sum(r["good"] for r in counts)
     weights = [0.0] * BUCKETS
@@ -95,7 +90,7 @@ def fit_weights(docs: DataFrame, labels: DataFrame) -> list[float]:
 def likeness(w: Column, weights: list[float]) -> Column:
     """Mean log-likelihood ratio per n-gram; 0 for a text without words."""
     table = constant_array(weights, "double")
-    total = F.aggregate(positions(F.size(w)), F.lit(0.0), lambda acc, i: acc + F.get(table, _bucket(w, i).cast("int")))
+    total = F.aggregate(w, F.lit(0.0), lambda acc, word: acc + F.get(table, _bucket(word)))
     return F.when(F.size(w) > 0, total / F.size(w)).otherwise(F.lit(0.0))
 
 
