@@ -34,6 +34,8 @@ MISS = 1e-7
 # Highest chance that a pair just similar enough shares no band.
 BAND_MISS = 5e-7
 BLOCK = 1024
+# Size of the filter that keeps texts without candidates out of the shuffle, in bits.
+FILTER_BITS = 1 << 24
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -205,6 +207,19 @@ def _compare(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFr
             yield pd.DataFrame({"a": ids[[p for p, _ in links]], "b": ids[[q for _, q in links]]})
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``doc_id`` is among ``ids``, and a few others.
+
+    The ids mark the bits of a map of fixed size, which is sent to every task.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    place, bit = F.floor(slot / 64), (slot % 64).cast("int")
+    mark = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int))")
+    marks = ids.groupBy(place.alias("place")).agg(F.bit_or(mark).alias("marks"))
+    return (rows.join(F.broadcast(marks), place == F.col("place"))
+            .where(F.getbit("marks", bit) == 1).select(*rows.columns))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The group of near copies of every document (``doc_id`` long, ``text``).
 
@@ -230,7 +245,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     blocks = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = families.join(blocks, "root").select(F.col("id").alias("doc_id"), F.col("root").alias("family"), "blocks")
 
-    sets = rows.join(members, "doc_id").mapInArrow(
+    sets = likely_among(rows, members).join(members, "doc_id").mapInArrow(
         lambda batches: _sets(batches, percent),
         f"doc_id {kind}, family {kind}, blocks int, shingles binary, signature binary")
     own, other = F.col("block"), F.col("other")

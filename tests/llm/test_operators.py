@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -94,6 +95,30 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert got[None].n_removed == 0 and got[6].n_removed == 60
 
 
+def test_quality_score_reads_whole_words(spark):
+    """The score equals a plain computation; junk whose words end like trusted ones scores lower."""
+    words = prose(40)
+    trusted = {i: " ".join(rng.choices(words, k=80)) for i in range(30)}
+    junk = {100 + i: " ".join("zq" + w[-2:] for w in t.split()) for i, t in trusted.items() if i < 5}
+    texts = trusted | junk | {200: "one", 201: "", 202: None}
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], LABELS)
+    got = {r.doc_id: r.score for r in quality.judge_quality(table(spark, texts), labels).collect()}
+
+    known = spark.createDataFrame([(w,) for w in {w for t in texts.values() for w in (t or "").split()}], "word string")
+    bucket = dict(known.select("word", F.pmod(F.xxhash64("word"), F.lit(quality.BUCKETS))).collect())
+
+    def grams(text):
+        return [bucket[word] for word in (text or "").split()]
+
+    usual = Counter(g for t in texts.values() for g in grams(t))
+    good = Counter(g for i in range(20) for g in grams(texts[i]))
+    all_usual, all_good = sum(usual.values()), sum(good.values())
+    weight = {g: math.log((good[g] + quality.PRIOR * n / all_usual) / (all_good + quality.PRIOR) / (n / all_usual))
+              for g, n in usual.items()}
+    assert got == pytest.approx({i: sum(weight[g] for g in grams(t)) / max(1, len(grams(t))) for i, t in texts.items()})
+    assert max(got[i] for i in junk) < min(got[i] for i in trusted)
+
+
 def test_quality_counts_and_verdict(spark):
     good = {i: " ".join(prose(80)) for i in range(60)}
     bad = {100 + i: " ".join(w + "***" for w in prose(80)) for i in range(6)}  # made-up junk
@@ -239,3 +264,10 @@ def test_empty_tables_give_empty_results(spark):
                    packing.pack_documents(docs, vocabulary_path()), html_text.extract_text(pages),
                    url_filter.judge_urls(pages), chat_format.format_conversations(turns)):
         assert result.count() == 0
+
+
+def test_candidate_filter_keeps_every_listed_row(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "FILTER_BITS", 1 << 12)
+    rows = spark.range(20000).withColumnRenamed("id", "doc_id")
+    kept = {r.doc_id for r in near_dedup.likely_among(rows, rows.where("doc_id % 100 = 7")).collect()}
+    assert {i for i in range(20000) if i % 100 == 7} <= kept and len(kept) < 2000
