@@ -134,19 +134,19 @@ def fill_sequences(lengths: dict[str, list[int]], shares: dict[str, float], owed
 
 def _pack(length: int):
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "n"], kind="stable")
+        group = group.sort_values(["missing", "doc_id", "n"], kind="stable")
         by = {s: rows for s, rows in group.groupby("source", sort=True)}
         plan = group["plan"].iloc[0]
         pieces = fill_sequences({s: rows["n"].tolist() for s, rows in by.items()}, {p["source"]: p["share"] for p in plan},
                                 {p["source"]: p["owed"] for p in plan}, length)
-        docs = {s: (rows["doc_id"].tolist(), rows["n"].tolist(), rows["ids"].tolist()) for s, rows in by.items()}
+        docs = {s: [rows[c].tolist() for c in ("doc_id", "missing", "n", "ids")] for s, rows in by.items()}
         base = int(group["base"].iloc[0])
         out = []
         for source, doc, start, size, sequence, offset in pieces:
-            ids, counts, tokens = docs[source]
-            out.append((ids[doc], source, start, size, tokens[doc][4 * start:4 * (start + size)], counts[doc],
+            ids, missing, counts, tokens = docs[source]
+            out.append((ids[doc], missing[doc], source, start, size, tokens[doc][4 * start:4 * (start + size)], counts[doc],
                         base + sequence, offset))
-        frame = pd.DataFrame(out, columns=["doc_id", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+        frame = pd.DataFrame(out, columns=["doc_id", "missing", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
         return frame.astype({"doc_id": group["doc_id"].dtype})
 
     return pack
@@ -165,11 +165,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, targets: dict[str, float] |
     give the end token alone; a null source is a source named ''.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    tokens = saved(tokenize(docs, vocabulary, end_id), "tokens")
+    tokens = saved(tokenize(docs, vocabulary, end_id), "tokens", "zstd")
     total = tokens.agg(F.sum("n")).first()[0] or 0
     groups = max(1, round(total / GROUP_TOKENS))
     # Equal ids and texts may repeat, so the place of a row comes from both.
     grouped = tokens.withColumn("part", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(groups)).cast("int"))
+    # In pandas, a null among large ids would round them.
+    grouped = (grouped.withColumn("missing", F.col("doc_id").isNull())
+               .withColumn("doc_id", F.coalesce("doc_id", F.lit(0).cast(kind))))
 
     sizes = grouped.groupBy("part", "source").agg(F.sum("n").alias("n"))
     sources = sizes.groupBy("source").agg(F.sum("n").alias("n"))
@@ -187,6 +190,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, targets: dict[str, float] |
         "share * before - (sum(n) over (partition by source order by part) - n) as owed"))
     plans = served.groupBy("part").agg(F.min("base").alias("base"),
                                        F.collect_list(F.struct("source", "share", "owed")).alias("plan"))
-    return (grouped.join(plans, "part").groupBy("part").applyInPandas(
-        _pack(length), f"doc_id {kind}, source string, start long, length long, ids binary, doc_tokens long, "
+    pieces = (grouped.join(plans, "part").groupBy("part").applyInPandas(
+        _pack(length), f"doc_id {kind}, missing boolean, source string, start long, length long, ids binary, doc_tokens long, "
                        "sequence_id long, offset long"))
+    return pieces.withColumn("doc_id", F.when(~F.col("missing"), F.col("doc_id"))).drop("missing")
