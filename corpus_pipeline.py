@@ -3,6 +3,12 @@
 Each stage takes the session, the documents its predecessor kept and the folder
 of the other tables. Its result is written as Parquet and read again, so a lost
 executor never repeats an earlier stage.
+
+Documents have ``doc_id``, ``text``, ``source`` and ``n_chars``; any further
+columns, whatever their names, are passed on. Stages treat a null text as
+empty. A row without ``doc_id`` counts as a document of its own in the near
+duplicates, and otherwise rows that share an id, or lack one, share their
+fate. Without documents, every stage gives an empty table.
 """
 
 from __future__ import annotations
@@ -18,16 +24,21 @@ from editpulse.llm.words import saved
 NEAR_PERCENT = 80
 
 
+def _packed(docs: DataFrame, *names: str) -> DataFrame:
+    """Each document as one struct ``row``, so that no column's name can clash; ``names`` also stand alone."""
+    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), *names)
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but those with one of ``ids``; a null id among them counts too."""
-    ids = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    ids = ids.select(F.col("doc_id").alias("gone")).distinct()
+    return _packed(docs).join(ids, F.col("row.doc_id").eqNullSafe(F.col("gone")), "left_anti").select("row.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.with_verdict(docs, docs, labels).where("kept").select(*docs.columns)
+    return quality.with_verdict(_packed(docs, "text"), docs, labels).where("kept").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +49,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of earlier documents; documents with nothing left go."""
     found = (repeats.find_repeats(docs).where("rest is not null")
-             .select(F.col("doc_id").alias("_id"), "rest").dropDuplicates(["_id"]))
-    text = F.coalesce("rest", "text")
-    return (docs.join(found, F.col("doc_id") == F.col("_id"), "left")
+             .select("doc_id", "rest").dropDuplicates(["doc_id"]))
+    changed = {"text": F.col("rest"), "n_chars": F.length("rest").cast(docs.schema["n_chars"].dataType)}
+    row = F.col("row")
+    return (_packed(docs).join(found, F.col("row.doc_id") == F.col("doc_id"), "left")
             .where(F.col("rest").isNull() | F.col("rest").rlike(r"[^ \t-\r]"))
-            .withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars"))
-                        .otherwise(F.length("rest")).cast(docs.schema["n_chars"].dataType))
-            .withColumn("text", text).select(*docs.columns))
+            .select(*[(F.when(F.col("rest").isNotNull(), changed[c]).otherwise(row[c]) if c in changed else row[c]).alias(c)
+                      for c in docs.columns]))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
