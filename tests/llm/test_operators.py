@@ -162,6 +162,42 @@ def test_leaks_cut_to_the_least_similarity_are_all_found(spark):
     assert min(r.similarity for r in found) == 0.8  # a few go on like their item by chance
 
 
+def test_leaks_are_found_in_any_order_and_among_repeated_rows(spark):
+    item = prose(100)
+    swapped = " ".join(prose(30) + item[50:] + item[:50] + prose(30))
+    docs = spark.createDataFrame(
+        [(1, swapped), (1, swapped), (2, " ".join(prose(90) + item[:40])), (None, " ".join(item)), (1, "other text")],
+        "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(prose(100)))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert set(got) == {(1, 7), (None, 7)}
+    assert got[1, 7].start == 30 and got[1, 7].similarity == 92 / 100
+
+
+def test_leaks_equal_a_comparison_of_all_windows(spark):
+    # Few different words, so that items share shingles with documents everywhere.
+    def sample(n: int) -> list[str]:
+        return rng.choices(["ta", "ri"], k=n)
+
+    def shingles(w: list[str]) -> Counter:
+        return Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4)))
+
+    items = {i: sample(rng.randint(12, 30)) for i in range(30)}
+    docs = {i: sample(rng.randint(8, 120)) + items[i % 30][rng.randint(0, 2):] + sample(5) for i in range(60)}
+    expected = {}
+    for d, w in docs.items():
+        for i, item in items.items():
+            theirs = shingles(item)
+            for start in range(max(1, len(w) - len(item) + 1)):
+                mine = shingles(w[start:start + len(item)])
+                similarity = (mine & theirs).total() / (mine | theirs).total()
+                if similarity >= 0.8:
+                    expected[d, i] = max(similarity, expected.get((d, i), 0))
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = decontaminate.find_leaks(table(spark, {d: " ".join(w) for d, w in docs.items()}), bench).collect()
+    assert len(expected) >= 40 and {(r.doc_id, r.item_id): r.similarity for r in found} == expected
+
+
 def test_licence_labels_and_places(spark):
     docs = {1: "Intro. Released under the MIT License. The MIT-license, again", 2: "Licensed under CC BY-NC 4.0.",
             3: "permit licenses", 4: None, 5: "mit license mit license", 6: "GNU General Public License, Apache License"}
