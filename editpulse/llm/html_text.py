@@ -1,14 +1,17 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped and each block element becomes a line. Lines of page
-furniture (menus, adverts, forms and the like) weigh nothing, others weigh
-their length. The weight summed over a sliding window of lines surges where the
-article begins and dives where it ends; the lines in between are kept.
+Markup and page furniture (menus, adverts, forms and the like) are stripped and
+each block element becomes a line, which weighs its length without links. The
+weight summed over a sliding window of lines surges where the article begins
+and dives where it ends; the lines in between are kept, light ones too. Where a
+page marks its article itself, only lines inside it weigh.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -18,8 +21,14 @@ from pyspark.sql import DataFrame
 
 WINDOW = 3
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*|[^>]*)>""", re.S)
-ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# Text beside the article is left out if it weighs less than this share of the article.
+LEAST_SHARE = 0.1
+# Text outside paragraphs, headings, lists and tables weighs nothing if shorter.
+LEAST_LOOSE = 80
+
+# A tag that lacks its > ends at the next <.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>?|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""", re.S)
+ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++)""", re.I)
 
 # Elements whose content is kept as it stands until their own end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -27,13 +36,22 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template",
 FURNITURE = RAW | {
     "nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog", "svg", "canvas", "object",
     "audio", "video", "datalist"}
-# Words in a class, id or role that mark such content in other elements.
+# Classes, ids and roles that mark such content in other elements, alone or after other words ("cookie-notice").
 MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr",
     "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
     "notification", "pagination", "popup", "promo", "promoted", "recommended", "related", "replies", "search", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that may follow a mark ("sidebar-left").
+PLACES = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form", "item",
+    "items", "left", "link", "links", "list", "posts", "right", "section", "slot", "stories", "top", "unit", "wrapper", ""}
+# Words that turn the meaning of a mark or show that an id repeats a heading.
+OTHERWISE = {"and", "has", "no", "of", "the", "with", "without"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that hold running text.
+TEXTUAL = HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre", "td", "th", "figcaption", "summary"}
 # Elements that do not interrupt a line.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -65,149 +83,186 @@ SCOPES = TABLES | {"td", "th", "caption", "object", "marquee", "applet"}
 ITEM_SCOPES = SCOPES | {"button"} | BLOCKS - {"address", "div", "p"}
 
 
+def _is_mark(token: str) -> bool:
+    parts = re.split(r"[^a-z]+", token)
+    if not OTHERWISE.isdisjoint(parts):
+        return False
+    while len(parts) > 1 and parts[-1] in PLACES:
+        parts.pop()
+    return parts[-1] in MARKS
+
+
 def _is_furniture(name: str, attributes: str) -> bool:
     if name in FURNITURE:
         return True
     if name in WRAPPERS and name != "article" or not attributes:
         return False
-    for value in ATTRIBUTE.findall(attributes):
-        for token in value.strip("\"'").lower().split():
-            parts = re.split(r"[^a-z]+", token)
-            if parts[0] not in ("has", "no", "with") and not MARKS.isdisjoint(parts):
-                return True
-    return False
+    return any(_is_mark(token) for kind, value in ATTRIBUTE.findall(attributes)
+               if name not in HEADINGS or kind.lower() != "id" for token in value.strip("\"'").lower().split())
+
+
+class _Opened:
+    """The open elements around a place, outermost first."""
+
+    def __init__(self, names: list[str]):
+        self.names = names
+        self.counts = Counter(names)
+        self.textual = sum(name in TEXTUAL for name in names)
+
+    def push(self, name: str) -> None:
+        self.names.append(name)
+        self.counts[name] += 1
+        self.textual += name in TEXTUAL
+
+    def close(self, left: int) -> None:
+        while len(self.names) > left:
+            name = self.names.pop()
+            self.counts[name] -= 1
+            self.textual -= name in TEXTUAL
+
+    def left_by(self, closing: str, name: str) -> int:
+        """How many elements a tag leaves open."""
+        names = self.names
+        ends = {name} if closing else ENDS.get(name, ())
+        if not any(self.counts[end] for end in ends):
+            return len(names)
+        if closing:
+            scopes = TABLES if name in CELLS | GROUPS | {"tr", "table"} else SCOPES | {"ul", "ol"} if name == "li" else SCOPES
+        else:
+            scopes = TABLES if ends >= CELLS else ITEM_SCOPES if name in ("li", "dt", "dd") else SCOPES | {"button"}
+        left = len(names)
+        for k in range(len(names) - 1, -1, -1):
+            if names[k] in ends:
+                left = k
+                if closing:
+                    break
+            elif names[k] in scopes:
+                break
+        return left
+
+
+class _Tags:
+    """The tags of a page, with the place where each element ends."""
+
+    def __init__(self, html: str):
+        self.all = [(m.start(), m.end(), m[1], (m[2] or "").lower(), m[3] or "") for m in TAG.finditer(html)]
+        self.ends: dict[int, int] = {}
+        waiting: dict[str, list[int]] = {}
+        for i, (_, _, closing, name, _) in enumerate(self.all):
+            if not closing:
+                waiting.setdefault(name, []).append(i)
+            elif waiting.get(name):
+                # The first end tag ends a raw element, whatever looks like tags inside it.
+                for k in waiting.pop(name) if name in RAW else [waiting[name].pop()]:
+                    self.ends[k] = i
+        self.articles = [i for i, tag in enumerate(self.all) if tag[3] in ARTICLE and not tag[2]]
+
+    def after(self, i: int) -> tuple[int, int | None]:
+        """Index of the tag behind the element that tag ``i`` opens, and where the text goes on.
+
+        An element that is never closed ends where the next article begins, or
+        with the page (no place).
+        """
+        end = self.ends.get(i)
+        return self.next_article(i + 1) if end is None else (end + 1, self.all[end][1])
+
+    def next_article(self, i: int) -> tuple[int, int | None]:
+        k = bisect_left(self.articles, i)
+        return (self.articles[k], self.all[self.articles[k]][0]) if k < len(self.articles) else (len(self.all), None)
+
+    def after_optional(self, i: int, opened: _Opened) -> tuple[int, int | None]:
+        """Like :meth:`after` for an element inside ``opened`` that may lack its end tag.
+
+        It then ends before the tag that implies its end: the next of its kind,
+        a block after a paragraph, or the end of an element around it.
+        """
+        outer = len(opened.names)
+        inner, j = _Opened([*opened.names, self.all[i][3]]), i + 1
+        while j < len(self.all):
+            start, end, closing, tag, _ = self.all[j]
+            j += 1
+            if not tag or tag in INLINE:
+                continue
+            left = inner.left_by(closing, tag)
+            if left <= outer:
+                return (j, end) if closing and left == outer else (j - 1, start)
+            inner.close(left)
+            if tag in RAW and not closing:
+                j, _ = self.after(j - 1)
+            elif not closing and tag not in VOID:
+                inner.push(tag)
+        return self.next_article(i + 1)
 
 
 def lines_of(html: str) -> tuple[list[str], np.ndarray]:
-    """Lines of text and their weights.
+    """Lines of text without page furniture, and their weights.
 
-    Inside an article or main element all text weighs, and text outside it
-    weighs nothing. In pages without one, link text weighs nothing.
+    Inside an article or main element all text weighs, and text outside it is
+    left out. In pages without one, links and short loose text weigh nothing.
     """
-    tags = [(m.start(), m.end(), m[1], (m[2] or "").lower(), m[3] or "") for m in TAG.finditer(html)]
-    lines, linked, inside = [""], [0], [False]
-    opened: list[str] = []
+    tags = _Tags(html)
+    lines, linked, inside, loose = [[]], [0], [False], [True]
+    opened = _Opened([])
     at = links = articles = 0
-    found = False
 
     def add(text: str) -> None:
-        text = unescape(text)
-        lines[-1] += text
-        if links:
-            linked[-1] += len(text.strip())
-        inside[-1] |= articles > 0 and bool(text.strip())
+        if text:
+            text = unescape(text)
+            lines[-1].append(text)
+            if text.strip():
+                linked[-1] += len(text.strip()) if links else 0
+                inside[-1] |= articles > 0
+                loose[-1] &= not opened.textual
 
     i = 0
-    while i < len(tags):
-        start, end, closing, name, attributes = tags[i]
+    while i < len(tags.all):
+        start, end, closing, name, attributes = tags.all[i]
         add(html[at:start])
         at, i = end, i + 1
         if not name:
             continue
         if name not in INLINE:
-            lines.append(""), linked.append(0), inside.append(False)
-            del opened[_left_open(opened, closing, name):]
+            lines.append([]), linked.append(0), inside.append(False), loose.append(True)
+            opened.close(opened.left_by(closing, name))
         if closing:
             links -= name == "a" and links > 0
             articles -= name in ARTICLE and articles > 0
         elif name not in VOID and not attributes.endswith("/") and _is_furniture(name, attributes):
-            i, at = _after_optional(tags, i, name, opened) if name in OPTIONAL else _after(tags, i, name)
+            i, at = tags.after_optional(i - 1, opened) if name in OPTIONAL else tags.after(i - 1)
             if at is None:
                 at = len(html)
         else:
             if name not in INLINE and name not in VOID:
-                opened.append(name)
+                opened.push(name)
             links += name == "a"
-            if name in ARTICLE:
-                articles, found = articles + 1, True
+            articles += name in ARTICLE
     add(html[at:])
-    lines = [" ".join(line.split()) for line in lines]
-    weights = np.array([len(t) for t in lines])
-    if found and any(inside):
-        weights = np.where(inside, weights, 0)
-        lines = [t if ok else "" for t, ok in zip(lines, inside)]
+    texts = [" ".join("".join(line).split()) for line in lines]
+    lengths = np.array([len(t) for t in texts])
+    if any(inside):
+        used = np.array(inside) & (lengths > 0)
+        weights = lengths
     else:
-        weights = np.maximum(0, weights - np.array(linked))
-    return lines, weights
-
-
-def _left_open(opened: list[str], closing: str, name: str) -> int:
-    """How many of the ``opened`` elements, outermost first, a tag leaves open."""
-    if closing:
-        ends = {name}
-        scopes = TABLES if name in CELLS | GROUPS | {"tr", "table"} else SCOPES | {"ul", "ol"} if name == "li" else SCOPES
-    else:
-        ends = ENDS.get(name)
-        if not ends:
-            return len(opened)
-        scopes = TABLES if ends >= CELLS else ITEM_SCOPES if name in ("li", "dt", "dd") else SCOPES | {"button"}
-    left = len(opened)
-    for k in range(len(opened) - 1, -1, -1):
-        if opened[k] in ends:
-            left = k
-            if closing:
-                break
-        elif opened[k] in scopes:
-            break
-    return left
-
-
-def _after(tags: list[tuple], i: int, name: str) -> tuple[int, int | None]:
-    """Index of the tag behind an element opened just before tag ``i``, and where the text goes on.
-
-    An element that is never closed ends where the next article begins, or
-    with the page (no place).
-    """
-    depth = 1
-    for j in range(i, len(tags)):
-        if tags[j][3] == name:
-            depth += -1 if tags[j][2] else (0 if name in RAW else 1)
-            if not depth:
-                return j + 1, tags[j][1]
-    return _next_article(tags, i)
-
-
-def _next_article(tags: list[tuple], i: int) -> tuple[int, int | None]:
-    for j in range(i, len(tags)):
-        if tags[j][3] in ARTICLE and not tags[j][2]:
-            return j, tags[j][0]
-    return len(tags), None
-
-
-def _after_optional(tags: list[tuple], i: int, name: str, opened: list[str]) -> tuple[int, int | None]:
-    """Like :func:`_after` for an element inside ``opened`` that may lack its end tag.
-
-    It then ends before the tag that implies its end: the next of its kind, a
-    block after a paragraph, or the end of an element around it.
-    """
-    inner, j = [*opened, name], i
-    while j < len(tags):
-        start, end, closing, tag, _ = tags[j]
-        j += 1
-        if not tag or tag in INLINE:
-            continue
-        left = _left_open(inner, closing, tag)
-        if left <= len(opened):
-            return (j, end) if closing and left == len(opened) else (j - 1, start)
-        del inner[left:]
-        if tag in RAW and not closing:
-            j, _ = _after(tags, j, tag)
-        elif not closing and tag not in VOID:
-            inner.append(tag)
-    return _next_article(tags, i)
+        used = lengths > 0
+        weights = np.maximum(0, lengths - np.array(linked))
+        running = np.where(np.array(loose) & (weights < LEAST_LOOSE), 0, weights)
+        weights = running if running.any() else weights
+    return [t for t, ok in zip(texts, used) if ok], weights[used]
 
 
 def main_text(html: str | None, window: int = WINDOW) -> str:
     """The article of one page: its lines joined by a space, empty if none."""
     lines, weights = lines_of(html or "")
-    used = np.array([bool(t) for t in lines])
-    lines, weights = [t for t in lines if t], weights[used]
-    total = np.convolve(weights, np.ones(window, int))[:len(weights) + window - 1] if len(weights) else weights
+    if not lines:
+        return ""
+    total = np.convolve(weights, np.ones(window, int))
     # Window k covers lines k - window + 1 to k. It surges at the first line
     # that weighs and dives to nothing once it has left the last one.
     above = np.r_[False, total > 0, False]
     surges, dives = np.flatnonzero(above[1:] & ~above[:-1]), np.flatnonzero(~above[1:] & above[:-1])
-    return " ".join(t for a, b in zip(surges, dives) for t in lines[a:b - window + 1])
+    parts = [(a, b - window + 1) for a, b in zip(surges, dives)]
+    sizes = [weights[a:b].sum() for a, b in parts]
+    return " ".join(t for (a, b), size in zip(parts, sizes) if size >= LEAST_SHARE * max(sizes) for t in lines[a:b])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -267,6 +268,33 @@ def test_furniture_without_an_end_tag_ends_where_html_ends_it(body, text):
     assert html_text.main_text(f"<body><article>{body}</article><footer>End") == text
 
 
+def test_windows_find_the_article_of_pages_that_do_not_mark_it():
+    links = "".join(f"<div><a href=x>Page {i}</a></div>" for i in range(4))
+    text = "<p>" + "Text. " * 20 + "</p>"
+    page = f"<p>Welcome</p>{links}{text}<p><a href=x>See also</a></p><p>More</p>{text}<div>© Example</div>{links}<p>Bye</p>"
+    long = ("Text. " * 20).strip()
+    assert html_text.main_text(page) == f"{long} See also More {long}"
+    # A window of one line ends the article at the link inside it.
+    assert "See also" not in html_text.main_text(page, window=1)
+    assert html_text.main_text("<div>Short</div>") == "Short"
+
+
+@pytest.mark.parametrize("attribute, stays", [
+    ("id=related-work", True), ("class='social-history'", True), ("id=history-of-advertising", True), ("class=no-sidebar", True),
+    ("class='box sidebar-left'", False), ("class=ad", False), ("id=comments-2", False), ("class=related-posts", False)])
+def test_only_whole_marks_make_page_furniture(attribute, stays):
+    page = f"<article><p>One</p><section {attribute}><p>Two</p></section><h2 id=comments>Three</h2></article>"
+    assert html_text.main_text(page) == ("One Two Three" if stays else "One Three")
+
+
+@pytest.mark.parametrize("piece", [
+    "<a ", "<div", "<div>", "<nav>", "<nav><article>", "<p class=ad>", "<a b='", '<a b="c', "<!", "<b>x", "<script>", "</p", "<li><ul>"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    started = time.process_time()
+    html_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 20
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://WWW.example.com/en/1", "https://a.example.com/en/1?x", "http://a.example.com/english", "http://x.net/fr/",
             "http://x.net/fr", "http://com", "no url", None, "http://example.com:80/en/"]
