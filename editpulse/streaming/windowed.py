@@ -13,21 +13,21 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from editpulse.operators.feed import feed_edits
 from editpulse.sources import fs
 from editpulse.sources.sinks import preview_per_window, print_rows
 from editpulse.sources.tables import FEED_SCHEMA
-from editpulse.streaming.batches import part_name, publish
 from editpulse.streaming.router import LATENESS, admitted_glob, late_glob, start_router
 
 
 @dataclass
 class WindowedJob:
     """Locations of one windowed job; ``work_dir`` holds checkpoints and the
-    routed input, ``results`` the final rows."""
+    routed input, ``results`` the final rows. Each job needs a results folder
+    of its own, since Spark lists in it which files count."""
     source: str | DataFrame
     results: str
     work_dir: str
@@ -41,21 +41,11 @@ class WindowedJob:
         return f"{self.work_dir.rstrip('/')}/checkpoints/{stage}"
 
 
-class ResultWriter:
-    """``foreachBatch`` sink: publish each batch's final rows once, and
-    optionally print up to ``preview_rows`` rows per window."""
-
-    def __init__(self, results: str, checkpoint: str, preview_rows: int | None = None):
-        self.results = results.rstrip("/")
-        self.checkpoint = checkpoint
-        self.preview_rows = preview_rows
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        wrote = publish(spark, f"{self.results}/{part_name(self.checkpoint, batch_id)}",
-                        lambda p: batch.write.parquet(p))
-        if wrote and self.preview_rows:
-            print_rows(preview_per_window(batch, self.preview_rows))
+def _preview_results(spark: SparkSession, job: WindowedJob, schema: StructType, rows: int) -> DataStreamWriter:
+    """Print up to ``rows`` rows of each window, read from the results table as it grows."""
+    return (spark.readStream.schema(schema).parquet(job.results).writeStream
+            .foreachBatch(lambda batch, _: print_rows(preview_per_window(batch, rows)))
+            .option("checkpointLocation", job.checkpoint("preview")))
 
 
 def run_windowed(spark: SparkSession, job: WindowedJob,
@@ -75,6 +65,9 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
     run one after the other over what is there and then stop, as for a
     replay; otherwise both keep running and their handles are returned.
 
+    With ``preview_rows``, a further query prints up to that many rows of each
+    window once they are saved.
+
     ``state_partitions`` sets the number of state partitions of the
     aggregation. A stream keeps that number for its whole life (it is stored
     in the checkpoint), so choose it for the peak key volume; by default the
@@ -96,20 +89,20 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
     admitted = spark.readStream.schema(schema).parquet(admitted_glob(job.routed))
     watermarked = admitted.withWatermark("ts", job.lateness)
     result = analytic(prepare(watermarked))
-    writer = (result.writeStream.outputMode("append")
-              .foreachBatch(ResultWriter(job.results, job.checkpoint("analytic"), preview_rows))
+    writer = (result.writeStream.outputMode("append").format("parquet").option("path", job.results)
               .option("checkpointLocation", job.checkpoint("analytic")))
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time or "0 seconds"}
+    queries = [router, _start_with_partitions(spark, writer.trigger(**trigger), state_partitions)]
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    query = _start_with_partitions(spark, writer, state_partitions)
-    if available_now:
-        query.awaitTermination()
-    return [router, query]
+        queries[-1].awaitTermination()
+    if preview_rows:
+        queries.append(_preview_results(spark, job, result.schema, preview_rows).trigger(**trigger).start())
+        if available_now:
+            queries[-1].awaitTermination()
+    return queries
 
 
-def _start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+def _start_with_partitions(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
     """Start a query with its own shuffle-partition count; the query copies
     the session's settings when it starts, so the session is restored after."""
     if not partitions:
@@ -124,11 +117,10 @@ def _start_with_partitions(spark: SparkSession, writer, partitions: int | None)
 
 
 def read_results(spark: SparkSession, results: str, schema: StructType) -> DataFrame:
-    """The final rows written so far, without the batch bookkeeping column."""
+    """The final rows written so far."""
     if not fs.exists(spark, results):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(f"{results.rstrip('/')}/part=*")
-    return df.select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(results)
 
 
 def read_late_rows(spark: SparkSession, job: WindowedJob, schema: StructType = FEED_SCHEMA) -> DataFrame:

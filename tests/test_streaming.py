@@ -81,6 +81,20 @@ def test_restart_loses_and_repeats_nothing(spark, workdir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_saved_windows_are_printed_once(spark, workdir, capsys):
+    src = os.path.join(workdir, "src")
+    job = WindowedJob(source=src, results=os.path.join(workdir, "res"), work_dir=os.path.join(workdir, "w"))
+    for rows in (rows_at(1, [0, 1, 2, 11]), CLOSING):
+        write_file(spark, src, rows)
+        run_windowed(spark, job, A.edits_per_topic, preview_rows=2)
+    run_windowed(spark, job, A.edits_per_topic, preview_rows=2)
+    printed = [line for line in capsys.readouterr().out.splitlines() if "2026" in line]
+    # Three titles in the first window, of which two are shown, and one in the second.
+    assert len(printed) == 3
+    schema = A.edits_per_topic(feed_edits(spark.createDataFrame([], FEED_SCHEMA))).schema
+    assert read_results(spark, job.results, schema).count() == 4
+
+
 def test_archive_round_trip_and_ingest(spark, workdir):
     src = os.path.join(workdir, "src")
     rows = rows_at(1, [0, 1, 86400 + 5]) + [(9, T0, None), (10, T0, "PING :x\r"), (1, T0, rows_at(1, [0])[0][2])]
