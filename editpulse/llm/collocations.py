@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.words import saved
+from editpulse.llm.words import LARGE_ROWS, rows_at_once, saved
 from editpulse.operators.windows import top_n
 
 LONGEST = 4
@@ -33,6 +33,8 @@ ABSORBED = 80
 TRIE_PHRASES = 1_000_000
 # Texts in one block.
 ROWS = 500
+# Blocks that a task passes to Python together: a block has up to some megabytes.
+BLOCKS = 8
 
 # Everything that ends a piece of text becomes the word ".", A-Z become a-z.
 _BREAK = b"."
@@ -183,7 +185,7 @@ def _number_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*row.columns[:3], pa.array([found.tobytes()], pa.binary())], schema=row.schema)
 
         texts = texts.mapInArrow(number, texts.schema)
-        texts = saved(texts.select("phrases", "text") if last else texts, "frequent-words", "zstd")
+        texts = saved(texts.select("phrases", "text") if last else texts, "frequent-words", "zstd", LARGE_ROWS)
         shared.unpersist()
     return texts
 
@@ -205,7 +207,7 @@ def _lengthen(texts: DataFrame, phrases: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([value], pa.binary()) for value in out], schema=row.schema)
 
         texts = texts.mapInArrow(advance, texts.schema)
-        texts = saved(texts.select("phrases", "text") if last else texts, "phrases", "zstd")
+        texts = saved(texts.select("phrases", "text") if last else texts, "phrases", "zstd", LARGE_ROWS)
         shared.unpersist()
     return texts
 
@@ -215,22 +217,8 @@ def _numbered(phrases: DataFrame) -> DataFrame:
     return saved(phrases.withColumn("id", F.monotonically_increasing_id() + 1), "frequent-phrases")
 
 
-def frequent_phrases(docs: DataFrame, fewest: int = FEWEST, longest: int = LONGEST) -> tuple[DataFrame, list[DataFrame]]:
-    """Words per language, and the frequent phrases of each length from one word on.
-
-    Phrases have ``lang``, ``phrase``, ``n`` and ``id``. Those of two words and
-    more also name the overlapping phrases they consist of (``first``,
-    ``second``) and list how often their first 1, 2, ... words occur (``heads``)
-    and what follows those (``tails``).
-    """
-    rows = docs.where("text is not null").select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), "text")
-    blocks = saved(rows.mapInArrow(_blocks, "lang string, words array<string>, counts array<long>, text binary"),
-                   "texts", "zstd")
-    words = (blocks.select("lang", F.inline(F.arrays_zip("words", "counts"))).where(F.col("words") != _BREAK.decode())
-             .groupBy("lang", F.col("words").alias("phrase")).agg(F.sum("counts").alias("n")))
-    words = saved(words, "word-counts")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-
+def _levels(blocks: DataFrame, words: DataFrame, fewest: int, longest: int) -> list[DataFrame]:
+    """The frequent phrases of each length, each found from those one word shorter."""
     none = F.array().cast("array<long>")
     level = _numbered(words.where(F.col("n") >= fewest).withColumns({"heads": none, "tails": none}))
     levels, texts = [level], _number_words(blocks, level)
@@ -246,6 +234,27 @@ def frequent_phrases(docs: DataFrame, fewest: int = FEWEST, longest: int = LONGE
         levels.append(level)
         if length < longest:
             texts = _lengthen(texts, level)
+    return levels
+
+
+def frequent_phrases(docs: DataFrame, fewest: int = FEWEST, longest: int = LONGEST) -> tuple[DataFrame, list[DataFrame]]:
+    """Words per language, and the frequent phrases of each length from one word on.
+
+    Phrases have ``lang``, ``phrase``, ``n`` and ``id``. Those of two words and
+    more also name the overlapping phrases they consist of (``first``,
+    ``second``) and list how often their first 1, 2, ... words occur (``heads``)
+    and what follows those (``tails``).
+    """
+    rows = docs.where("text is not null").select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), "text")
+    blocks = saved(rows.mapInArrow(_blocks, "lang string, words array<string>, counts array<long>, text binary"),
+                   "texts", "zstd", LARGE_ROWS)
+    words = (blocks.select("lang", F.inline(F.arrays_zip("words", "counts"))).where(F.col("words") != _BREAK.decode())
+             .groupBy("lang", F.col("words").alias("phrase")).agg(F.sum("counts").alias("n")))
+    words = saved(words, "word-counts")
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+
+    with rows_at_once(docs.sparkSession, BLOCKS):
+        levels = _levels(blocks, words, fewest, longest)
     return totals, levels
 
 

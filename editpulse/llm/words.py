@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +43,30 @@ def computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def saved(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
+# Writer options for rows of up to some megabytes. A task holds a whole row group when it reads, so these are kept
+# small, and checked after every row instead of every hundred.
+LARGE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+@contextmanager
+def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Queries run inside pass at most ``rows`` rows to Python in one batch."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def saved(df: DataFrame, purpose: str, compression: str | None = None, options: dict | None = None) -> DataFrame:
     """``df`` written as Parquet in the shared folder and read back.
 
     This cuts the lineage: a lost executor repeats nothing that came before.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**(options or {})).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

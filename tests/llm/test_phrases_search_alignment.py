@@ -10,12 +10,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from editpulse.llm import collocations, token_alignment, vector_search
+from editpulse.llm import collocations, token_alignment, vector_search, words
 
 rng = random.Random(11)
 
@@ -56,6 +58,33 @@ def test_collocations_match_brute_force(spark, monkeypatch, trie_size):
     assert sorted(got) == sorted(phrases_by_hand(rows, 4, 40)) and len(got) > 50
 
 
+def test_collocations_hold_few_blocks_in_memory(spark, monkeypatch):
+    """A task reads large texts in small row groups and passes few of them to Python at once."""
+    tables, rows_at_once = [], []
+
+    def saved(df, purpose, *rest):
+        tables.append((purpose, words.saved(df, purpose, *rest)))
+        rows_at_once.append((purpose, int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))))
+        return tables[-1][1]
+
+    monkeypatch.setattr(collocations, "saved", saved)
+    made_up = np.random.RandomState(5)
+    texts = [(" ".join(map(str, made_up.randint(0, 10**7, 60000))), str(lang)) for lang in range(60)]
+    collocations.frequent_phrases(spark.createDataFrame(texts, "text string, lang string").coalesce(1))
+    (file,) = dict(tables)["texts"].inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).metadata.num_row_groups > 1
+    assert dict(rows_at_once)["phrases"] == collocations.BLOCKS and dict(rows_at_once)["texts"] > collocations.BLOCKS
+
+
+def test_python_gets_no_more_rows_at_once_than_asked(spark):
+    def lengths(batches):
+        return (pa.RecordBatch.from_pydict({"n": pa.array([len(batch)], pa.int64())}) for batch in batches)
+
+    with words.rows_at_once(spark, 3):
+        got = spark.range(0, 10, 1, 1).mapInArrow(lengths, "n long").collect()
+    assert [r.n for r in got] == [3, 3, 3, 1]
+
+
 def test_phrase_trie_finds_exactly_its_phrases():
     pairs = np.unique(np.random.RandomState(1).randint(1, 900, (20000, 2)), axis=0)
     held, others = pairs[::2], pairs[1::2]
