@@ -16,7 +16,7 @@ from editpulse.operators.feed import feed_edits
 from editpulse.operators.sql import TOPIC_TOTALS_SQL, sql_over_edits
 from editpulse.sources.tables import FEED_SCHEMA
 from editpulse.streaming import feed_jobs as FJ
-from editpulse.streaming.per_batch import (WindowBatchRunner, read_window_errors,
+from editpulse.streaming.per_batch import (WindowBatchRunner, WindowSqlRunner, read_window_errors,
                                            read_window_results, run_window_batches,
                                            transform_batches)
 from editpulse.streaming.windowed import WindowedJob, read_late_rows, read_results, run_windowed
@@ -147,6 +147,23 @@ def test_per_window_sql_and_failures_are_reported(spark, workdir):
     assert read_window_errors(spark, out).count() == 2
 
 
+@pytest.mark.parametrize("divide, folders", [("1", 1), ("(count(*) - 2)", 2)])
+def test_sql_runs_on_all_closed_windows_at_once(spark, workdir, divide, folders):
+    """One result folder for all windows, or one for each if the statement fails on some window."""
+    src, out = os.path.join(workdir, "src"), os.path.join(workdir, "out")
+    write_file(spark, src, rows_at(1, [0, 1, 2, 3, 11, 21, 22, 23]))
+    query = f"select topic, count(*) as total, 1 div {divide} as x from words group by topic order by total desc, topic limit 1"
+    write_file(spark, src, CLOSING)
+    stream = spark.readStream.schema(FEED_SCHEMA).parquet(src)
+    run_window_batches(spark, stream, WindowSqlRunner(query, out, prepare=feed_edits), os.path.join(workdir, "ck")).awaitTermination()
+    schema = spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, total bigint").schema
+    got = {(r.topic, r.total) for r in read_window_results(spark, out, schema).collect()}
+    # The first window holds T0 twice, on which the second statement fails.
+    want = {("T0", 2), ("T1", 1), ("T0", 1)} if folders == 1 else {("T1", 1), ("T0", 1)}
+    assert got == want and read_window_errors(spark, out).count() == folders - 1
+    assert len([name for name in os.listdir(f"{out}/results") if "=" in name]) == folders
+
+
 def test_failing_rows_are_recorded_but_storage_failures_stop_the_batch(spark, workdir):
     src, out, ck = (os.path.join(workdir, n) for n in ("src", "out", "ck"))
     write_file(spark, src, rows_at(1, [0, 11, 25]))
