@@ -46,3 +46,12 @@ def test_each_missed_revision_appears_once(spark, first):
         stream_missed_revisions(spark, feed, record, results, work)
     got = [r.revision_id for r in spark.read.schema(MISSED_SCHEMA).parquet(results).collect()]
     assert sorted(got) == [12, 14, 16, 17, 19]
+
+
+def test_neighbouring_revisions_share_their_state(spark):
+    root = tempfile.mkdtemp(prefix="missed-")
+    feed, record, results, work = (os.path.join(root, name) for name in ("feed", "revisions", "results", "work"))
+    write_file(spark, feed, [edit(i, 0, 1000 + i) for i in range(300)])
+    spark.createDataFrame([], REVISIONS_SCHEMA).write.parquet(record)
+    _, query = stream_missed_revisions(spark, feed, record, results, work)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
