@@ -21,6 +21,7 @@ from editpulse.operators.feed import feed_edits, revision_of
 from editpulse.sources.tables import FEED_SCHEMA, REVISIONS_SCHEMA
 from editpulse.streaming.feed_jobs import feed_stream
 from editpulse.streaming.router import LATENESS, admitted_glob, interval_micros, start_router
+from editpulse.streaming.windowed import start_with_partitions
 
 MISSED_SCHEMA = "revision_id bigint, channel string, revised_at timestamp"
 DEADLINE = "15 minutes"
@@ -85,10 +86,11 @@ def missed_revisions(edits: DataFrame, revisions: DataFrame, lateness: str = LAT
 
 def stream_missed_revisions(spark: SparkSession, feed: str, revisions: str, results: str, work_dir: str,
                             lateness: str = LATENESS, deadline: str = DEADLINE, available_now: bool = True,
-                            processing_time: str | None = None) -> list[StreamingQuery]:
+                            processing_time: str | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Append missed revisions to the table ``results`` while both folders fill.
 
     ``work_dir`` keeps the checkpoints and the routed feed, with its late rows.
+    ``state_partitions`` is as for :func:`editpulse.streaming.windowed.run_windowed`.
     """
     router = start_router(feed_stream(spark, feed), f"{work_dir}/routed", f"{work_dir}/checkpoints/route", lateness,
                           available_now, processing_time)
@@ -102,7 +104,7 @@ def stream_missed_revisions(spark: SparkSession, feed: str, revisions: str, resu
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    query = start_with_partitions(spark, writer, state_partitions)
     if available_now:
         query.awaitTermination()
     return [router, query]

@@ -22,6 +22,9 @@ from editpulse.sources.sinks import preview_per_window, print_rows
 from editpulse.sources.tables import FEED_SCHEMA
 from editpulse.streaming.router import LATENESS, admitted_glob, late_glob, start_router
 
+# Compressed input whose open windows one task keeps. Sliding windows hold each row up to ten times.
+STATE_PARTITION_BYTES = 16 << 20
+
 
 @dataclass
 class WindowedJob:
@@ -70,7 +73,8 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
 
     ``state_partitions`` sets the number of state partitions of the
     aggregation. A stream keeps that number for its whole life (it is stored
-    in the checkpoint), so choose it for the peak key volume; by default the
+    in the checkpoint), so choose it for the peak key volume, for example with
+    :func:`state_partitions_for`; by default the
     session's ``spark.sql.shuffle.partitions`` applies.
     """
     lines = job.source
@@ -92,7 +96,7 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
     writer = (result.writeStream.outputMode("append").format("parquet").option("path", job.results)
               .option("checkpointLocation", job.checkpoint("analytic")))
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time or "0 seconds"}
-    queries = [router, _start_with_partitions(spark, writer.trigger(**trigger), state_partitions)]
+    queries = [router, start_with_partitions(spark, writer.trigger(**trigger), state_partitions)]
     if available_now:
         queries[-1].awaitTermination()
     if preview_rows:
@@ -102,7 +106,12 @@ def run_windowed(spark: SparkSession, job: WindowedJob,
     return queries
 
 
-def _start_with_partitions(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+def state_partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """State partitions for a stream that reads ``input_bytes`` at once: a task's share, and so its memory, stays the same."""
+    return max(spark.sparkContext.defaultParallelism, -(-input_bytes // STATE_PARTITION_BYTES))
+
+
+def start_with_partitions(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
     """Start a query with its own shuffle-partition count; the query copies
     the session's settings when it starts, so the session is restored after."""
     if not partitions:

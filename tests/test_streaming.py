@@ -19,7 +19,7 @@ from editpulse.streaming import feed_jobs as FJ
 from editpulse.streaming.per_batch import (WindowBatchRunner, WindowSqlRunner, read_window_errors,
                                            read_window_results, run_window_batches,
                                            transform_batches)
-from editpulse.streaming.windowed import WindowedJob, read_late_rows, read_results, run_windowed
+from editpulse.streaming.windowed import WindowedJob, read_late_rows, read_results, run_windowed, state_partitions_for
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -81,6 +81,12 @@ def test_restart_loses_and_repeats_nothing(spark, workdir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_state_partitions_grow_with_the_input(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small, large, larger = (state_partitions_for(spark, gb << 30) for gb in (0, 10, 60))
+    assert small == cores and large > cores and larger == 6 * large
+
+
 def test_saved_windows_are_printed_once(spark, workdir, capsys):
     src = os.path.join(workdir, "src")
     job = WindowedJob(source=src, results=os.path.join(workdir, "res"), work_dir=os.path.join(workdir, "w"))
