Packing: shuffle token ids as 16-bit numbers

Symptom: packing moved 1.7 times its input through the shuffle, almost all of it token ids.
Evidence: for 0.51 GB of documents, the stage that deals tokens into packing groups wrote 853 of 857 MB; ids took 32 bits each, though a vocabulary of 50,257 tokens needs 16.
Fix: save and shuffle ids as the smallest unsigned integers that fit the vocabulary, and widen them when a piece is cut. The group of a document is still worked out from its full ids, so all pieces stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 565 -> 609 s, shuffle 1.01 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 1.07 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 4274 -> 4129 s, shuffle 10.15 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 24.74 -> 10.65 GB, longest task 84 -> 81 s, peak JVM execution memory of a task 238 -> 137 MB; with hot keys, at 0.6 GB of input CPU 361 -> 363 s, shuffle 0.30 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.32 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -82,21 +82,28 @@ def encode_texts(texts: pa.Array, path: str) -> list[np.ndarray]:
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id``, ``source``, ``n`` and ``ids`` (little-endian unsigned 32 bits, ``end_id`` last)."""
+    """``doc_id``, ``source``, ``n`` and ``ids`` (little-endian unsigned 32 bits, ``end_id`` last).
+
+    ``short_ids`` are the same ids as the smallest unsigned integers that fit
+    the vocabulary: 16 bits for one of up to 65,536 tokens.
+    """
     last = np.array([end_id], np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short = np.min_scalar_type(max(encoding(vocabulary).max_token_value, end_id)).newbyteorder("<")
         for whole in batches:
             for at in range(0, len(whole), 2000):
                 batch = whole.slice(at, 2000)
                 ids = [np.r_[i, last].astype("<u4") for i in encode_texts(batch.column("text"), vocabulary)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("source"), pa.array([len(i) for i in ids], pa.int64()),
-                     pa.array([i.tobytes() for i in ids], pa.binary())], names=["doc_id", "source", "n", "ids"])
+                     pa.array([i.tobytes() for i in ids], pa.binary()),
+                     pa.array([i.astype(short).tobytes() for i in ids], pa.binary())],
+                    names=["doc_id", "source", "n", "ids", "short_ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), "text")
-            .mapInArrow(run, f"doc_id {kind}, source string, n long, ids binary"))
+            .mapInArrow(run, f"doc_id {kind}, source string, n long, ids binary, short_ids binary"))
 
 
 def fill_sequences(lengths: dict[str, list[int]], shares: dict[str, float], owed: dict[str, float],
@@ -139,13 +146,14 @@ def _pack(length: int):
         plan = group["plan"].iloc[0]
         pieces = fill_sequences({s: rows["n"].tolist() for s, rows in by.items()}, {p["source"]: p["share"] for p in plan},
                                 {p["source"]: p["owed"] for p in plan}, length)
-        docs = {s: [rows[c].tolist() for c in ("doc_id", "missing", "n", "ids")] for s, rows in by.items()}
+        docs = {s: [rows[c].tolist() for c in ("doc_id", "missing", "n", "short_ids")] for s, rows in by.items()}
         base = int(group["base"].iloc[0])
         out = []
         for source, doc, start, size, sequence, offset in pieces:
-            ids, missing, counts, tokens = docs[source]
-            out.append((ids[doc], missing[doc], source, start, size, tokens[doc][4 * start:4 * (start + size)], counts[doc],
-                        base + sequence, offset))
+            ids, missing, counts, short_ids = docs[source]
+            width = len(short_ids[doc]) // counts[doc]
+            tokens = np.frombuffer(short_ids[doc], f"<u{width}", size, width * start).astype("<u4").tobytes()
+            out.append((ids[doc], missing[doc], source, start, size, tokens, counts[doc], base + sequence, offset))
         frame = pd.DataFrame(out, columns=["doc_id", "missing", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
         return frame.astype({"doc_id": group["doc_id"].dtype})
 
@@ -165,11 +173,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, targets: dict[str, float] |
     give the end token alone; a null source is a source named ''.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    tokens = saved(tokenize(docs, vocabulary, end_id), "tokens", "zstd")
+    # Equal ids and texts may repeat, so the place of a row comes from both. All tokens are shuffled into their groups,
+    # so only the short form is kept.
+    tokens = tokenize(docs, vocabulary, end_id).withColumn("place", F.xxhash64("doc_id", "ids")).drop("ids")
+    tokens = saved(tokens, "tokens", "zstd")
     total = tokens.agg(F.sum("n")).first()[0] or 0
     groups = max(1, round(total / GROUP_TOKENS))
-    # Equal ids and texts may repeat, so the place of a row comes from both.
-    grouped = tokens.withColumn("part", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(groups)).cast("int"))
+    grouped = tokens.withColumn("part", F.pmod("place", F.lit(groups)).cast("int")).drop("place")
     # In pandas, a null among large ids would round them.
     grouped = (grouped.withColumn("missing", F.col("doc_id").isNull())
                .withColumn("doc_id", F.coalesce("doc_id", F.lit(0).cast(kind))))

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import struct
 import time
 from collections import Counter, defaultdict
 
@@ -243,6 +244,21 @@ def test_packing_keeps_every_token_and_the_mixture(spark, texts):
     assert abs(share["a"] / sum(share.values()) - 0.75) < 0.01
 
 
+@pytest.mark.parametrize("end_id, width", [(1, 2), (70_000, 4)])
+def test_packing_shuffles_short_ids_and_returns_whole_ones(spark, end_id, width):
+    # Made-up rows: a missing id, a missing source, a missing text, and a document that comes twice.
+    rows = [(1, "one two", "a"), (1, "one two", "a"), (None, "three", None), (2**60 + 1, None, "b"), (3, "", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    tokens = packing.tokenize(docs, vocabulary_path(), end_id).collect()
+    assert all(len(t.short_ids) == width * t.n and len(t.ids) == 4 * t.n for t in tokens)
+    packed = packing.pack_documents(docs, vocabulary_path(), end_id=end_id)
+    moved = packed._jdf.queryExecution().executedPlan().toString().partition(" pack(")[2].partition(")")[0]
+    assert " short_ids#" in moved and " ids#" not in moved
+    assert Counter((p.doc_id, p.source, p.ids) for p in packed.collect()) == Counter(
+        (i, source or "", struct.pack(f"<{len(ids)}I", *ids)) for i, text, source in rows
+        for ids in [[*packing.encoding(vocabulary_path()).encode(text or ""), end_id]])
+
+
 def test_page_text_leaves_furniture_out():
     page = ("<html><head><title>T</title><script>if (a<b) x='</p>'</script></head><body><header>Site</header>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>Head</h1><p>One &amp; <b>t</b>wo<br>three</p>"
