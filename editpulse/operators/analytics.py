Sliding hottest topic: copy only titles that can lead into the windows

Symptom: sliding_hottest_topic spills to disk; 223 MB of feed spilled 727 MB with a 2 GB heap.
Evidence: each title was copied into all ten windows around its edit, then hashed, shuffled and sorted. 6.2 million titles per second became 62 million rows; 14 million are in the result.
Fix: a title that does not come again within ten seconds has the same count in all its windows, so only the best such title of each second is kept, and each window takes the best of its seconds. Titles that come again are still counted in every window. Streams are counted as before.
Effect: at 1 GB of input CPU 879 -> 535 s, shuffle 4.12 -> 1.73 GB, spill 0.98 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 721 -> 520 MB; at 6 GB of input CPU 3029 -> 2470 s, shuffle 21.29 -> 13.60 GB, spill 5.85 -> 3.08 GB, read 2.84 -> 2.84 GB, longest task 59 -> 65 s, peak JVM execution memory of a task 2349 -> 1275 MB; with hot keys, at 1 GB of input CPU 658 -> 522 s, shuffle 4.12 -> 1.73 GB, spill 0.98 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 721 -> 520 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from editpulse.functions import text as T
 from editpulse.functions.sums import exact_sum, wide
 from editpulse.functions.time import BATCH, HOUR, flatten_window, window_col
-from editpulse.operators.windows import count_per_window, pick_one, sliding_from_panes, top_n
+from editpulse.operators.windows import count_per_window, leading_counts, pick_one, sliding_from_panes, top_n
 from editpulse.session import checkpointed
 
 SLIDING_SIZE, SLIDING_SLIDE = "30 seconds", "10 seconds"      # last three batches
@@ -130,8 +130,14 @@ def sliding_change_volume(edits: DataFrame, size: str = SHORT_SIZE,
 
 def sliding_hottest_topic(edits: DataFrame, size: str = SHORT_SIZE,
                           slide: str = SHORT_SLIDE) -> DataFrame:
-    """Most edited title per edition over the last 10 seconds, every second."""
-    counts = count_per_window(edits, ["channel", "topic"], size, slide, panes=True)
+    """Most edited title per edition over the last 10 seconds, every second.
+
+    On a table, only titles that can lead a window are copied into it.
+    """
+    if edits.isStreaming or slide in (None, size):
+        counts = count_per_window(edits, ["channel", "topic"], size, slide)
+    else:
+        counts = leading_counts(count_per_window(edits, ["channel", "topic"], slide), ["channel"], "topic", size, slide)
     return flatten_window(pick_one(counts, ["window", "channel"], "topic", smallest=False))
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.time import BATCH, window_col
 
+# Neighbouring panes are compared within stretches of time this long.
+STRETCH = "10 minutes"
+
 
 def assign_windows(df: DataFrame, size: str = BATCH, slide: str | None = None,
                    ts: str = "ts") -> DataFrame:
@@ -74,6 +77,39 @@ def pick_one(counts: DataFrame, group: list[str], key: str, n: str = "n",
     return picked.select(*group, F.col("best.k").alias(key), value.cast("bigint").alias(n))
 
 
+def leading_counts(panes: DataFrame, group: list[str], key: str, size: str, slide: str) -> DataFrame:
+    """Counts per sliding window, ``window, *group, key, n``, with at least the most frequent key of each group.
+
+    ``panes`` has the counts per slide-long window. Most keys (titles) do not
+    come again within a window's length. All windows around such a key count
+    it alike, so only the best of each pane can lead, and each window takes the
+    best of its panes. Only keys that come again are copied into every window.
+
+    Stretches of time spread a busy group over many tasks. Near their edges,
+    keys are treated as coming again, since their neighbours may be elsewhere.
+    """
+    placed = panes.select(F.window_time("window").alias("ts"), *group, key, "n")
+    placed = placed.withColumn("stretch", window_col("ts", STRETCH)).repartition("stretch", *group)
+    length, time = F.expr(f"interval {size}"), F.col("ts")
+    same = Window.partitionBy("stretch", *group, key).orderBy("ts")
+    alone = ((F.coalesce(F.lag("ts").over(same), "stretch.start") <= time - length)
+             & (F.coalesce(F.lead("ts").over(same), "stretch.end") >= time + length))
+    placed = placed.withColumn("alone", alone)
+
+    again = sliding_from_panes(placed.where("not alone"), [*group, key], size, slide, {"n": F.sum("n")}, {"n": F.sum})
+    best = pick_one(placed.where("alone"), ["stretch", *group, "ts"], key, smallest=False)
+    # A window is made once, at its first pane, from the panes up to its end.
+    ahead = (f"over (partition by stretch, {', '.join(group)} order by ts "
+             f"range between current row and interval {size} following)")
+    windows = (best.select("ts", *group, F.expr(f"collect_list(struct(ts, -n as o, {key} as k)) {ahead}").alias("next"),
+                           F.lag("ts").over(Window.partitionBy("stretch", *group).orderBy("ts")).alias("before"))
+               .withColumn("window", window_col("ts", size, slide))
+               .where("before is null or before < window.start"))
+    leader = F.expr("array_min(transform(filter(next, p -> p.ts < window.end), p -> struct(p.o, p.k)))")
+    once = windows.select("window", *group, leader.alias("leader"))
+    return once.select("window", *group, F.col("leader.k").alias(key), (-F.col("leader.o")).alias("n")).unionByName(again)
+
+
 def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int,
           rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each partition in ``order``, numbered from 1.

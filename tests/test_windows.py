@@ -6,6 +6,8 @@ Edits here are small made-up rows with the columns of parsed edits.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from editpulse.operators import analytics as A
 from editpulse.operators import feed as FD
 from editpulse.operators import profiles as P
 from editpulse.operators.learning import editor_behaviour
-from editpulse.operators.windows import assign_windows
+from editpulse.operators.windows import assign_windows, count_per_window, leading_counts
 from editpulse.plans import reports as R
 from editpulse.sources.tables import EDITS_SCHEMA
 
@@ -188,6 +190,28 @@ def test_hottest_topic_of_the_last_ten_seconds(spark):
     assert _by_start(A.sliding_hottest_topic(edits), "channel", "topic", "n") == sorted(want)
 
 
+def test_hottest_topic_matches_a_count_of_every_window(spark):
+    # Made-up edits around the edge of a ten-minute stretch and far from it; some titles and editions are missing.
+    random = Random(7)
+    rows = [(random.choice([0, 590, 1500]) + random.randrange(80) / 4, random.choice(["en", "en", "de", "", None]),
+             random.choice([None, "", "a", "b", *map(str, range(40))]), "x", 1) for _ in range(250)]
+    edits = _edits(spark, rows + rows[:20])
+    counts = Counter((k, c, t) for s, c, t, *_ in rows + rows[:20] for k in range(int(s) - 9, int(s) + 1))
+    want = {}
+    for (k, c, t), n in counts.items():
+        want[k, c] = min(want.get((k, c), (0,)), (-n, t is not None, t or ""))
+    got = A.sliding_hottest_topic(edits).select(F.unix_seconds("window_start").alias("s"), "channel", "topic", "n").collect()
+    assert len(got) == len(want)
+    assert {(r.s - int(T0.timestamp()), r.channel): (-r.n, r.topic is not None, r.topic or "") for r in got} == want
+
+
+def test_only_titles_that_can_lead_are_copied_into_windows(spark):
+    # 50 titles of the same second, one of them again two seconds later: one other title can lead.
+    edits = _edits(spark, [(100, "en", f"t{i:02}", "x", 1) for i in range(50)] + [(102, "en", "t07", "x", 1)])
+    copies = leading_counts(count_per_window(edits, ["channel", "topic"], "1 second"), ["channel"], "topic", "10 seconds", "1 second")
+    assert Counter(r.topic for r in copies.collect()) == {"t00": 10, "t07": 12}
+
+
 def test_edit_lies_in_three_sliding_windows(spark):
     edits = _edits(spark, [(30, "en", "edge", "x", 1), (39.999, "en", "inside", "x", 1)])
     placed = assign_windows(edits, "30 seconds", "10 seconds").select(
